@@ -17,7 +17,7 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_date(text: Column | str) -> Column:
     """``YYYY-MM-DD`` text as a date; anything else (bad days included) is NULL."""
     t = col_of(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def season_of_date(d: Column | str, turn_month: int = SEASON_TURN_MONTH) -> Column:

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.operators import aggregates, scoring
+from gridiron.functions.dates import parse_date, season_of_date as season_of
+from gridiron.functions.teams import canonical_team
+from gridiron.operators import aggregates, conform, identity, reports, scoring
+from gridiron.plans import warehouse
+from gridiron.schemas import FANTASY_COLUMNS
+from gridiron.session import run_folder
+from gridiron.sources import queue, rank_sheets
+from gridiron.sources.tables import player_dim_scan as dim_scan
 from gridiron.sources.tables import read_table
 
 
@@ -85,4 +92,122 @@ def position_season_sheet(spark: SparkSession, folder: str) -> DataFrame:
                                             _t(spark, folder, "players"))
 
 
-_ = F
+# ---------------------------------------------------------------- stored tables
+
+def clean_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored game logs with lone-double-quote cells replaced by 0."""
+    return conform.clean_cells(_t(spark, folder, "game_logs"))
+
+
+def typed_gamelogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored game logs cast to the typed game row."""
+    return conform.typed_gamelogs(_t(spark, folder, "game_logs"))
+
+
+def qb_game_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterback report line of every reportable game-log row."""
+    return reports.qb_game_report(_t(spark, folder, "game_logs"))
+
+
+def flex_game_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flex report line of every reportable game-log row."""
+    return reports.flex_game_report(_t(spark, folder, "game_logs"))
+
+
+def attach_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-score lines with the player's id and names in front."""
+    box = _t(spark, folder, "box_scores")
+    return identity.attach_identity(box, _t(spark, folder, "players"), box.columns)
+
+
+def team_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team value used in game logs with the site's canonical code."""
+    teams = _t(spark, folder, "game_logs").select("team").distinct()
+    return teams.select("team", canonical_team("team").alias("code"))
+
+
+def season_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid game date in the game logs with its football season."""
+    dates = (_t(spark, folder, "game_logs").select("game_date").distinct()
+             .withColumn("_d", parse_date("game_date")).filter(F.col("_d").isNotNull()))
+    return dates.select("game_date", season_of("_d").alias("season"))
+
+
+def roster_lookup(spark: SparkSession, folder: str, team: str | None = None,
+                  season: int | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Look players up on team-season rosters by last name or by id.
+
+    With ``team``, ``season`` and ``keys`` given, the keys are looked up on that
+    roster. Without keys, every stored player's last name and id is looked up
+    on every roster (optionally narrowed to ``team`` / ``season``).
+    """
+    game_logs = _t(spark, folder, "game_logs")
+    players = _t(spark, folder, "players")
+    rosters = identity.team_rosters(game_logs, players)
+    if team is not None:
+        rosters = rosters.filter(F.col("team") == team)
+    if season is not None:
+        rosters = rosters.filter(F.col("season") == season)
+    if keys is not None:
+        if team is None or season is None:
+            raise ValueError("explicit lookup keys need a team and a season")
+        lookups = spark.createDataFrame([(team, season, k) for k in keys],
+                                        "team string, season int, lookup_key string")
+    else:
+        key_values = (players.select(F.col("ln").alias("lookup_key"))
+                      .unionByName(players.select(F.col("pid").alias("lookup_key"))).distinct())
+        lookups = _keys_on_rosters(key_values, rosters)
+    hits = identity.roster_lookup(rosters, lookups)
+    return hits.select("lookup_key", "pid", "ln").distinct()
+
+
+def _keys_on_rosters(key_values: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Pair each key only with the rosters it can match (by last name or id)."""
+    by_ln = key_values.join(rosters.select("team", "season", F.col("ln").alias("lookup_key")),
+                            "lookup_key")
+    by_id = key_values.join(rosters.select("team", "season", F.col("pid").alias("lookup_key")),
+                            "lookup_key")
+    return by_ln.unionByName(by_id).distinct()
+
+
+def split_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking-sheet names split under the sheet and the roster rule."""
+    return rank_sheets.split_names(_t(spark, folder, "rank_sheets"))
+
+
+def rank_sheet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking-sheet rows as rank, names, short position and canonical team."""
+    return rank_sheets.rank_sheet_scan(_t(spark, folder, "rank_sheets"))
+
+
+def player_dim_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored player ids and profile urls."""
+    return dim_scan(_t(spark, folder, "players"))
+
+
+# ---------------------------------------------------------------- work queue
+
+def work_items_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid queued work items."""
+    return queue.work_items(_t(spark, folder, "work_queue"))
+
+
+def work_items_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored player as an incremental-refresh queue message."""
+    return queue.encode_items(_t(spark, folder, "players"))
+
+
+def dedupe_work_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The last work item per player, treating the whole queue as one batch."""
+    return queue.dedupe_work_batch(work_items_decode(spark, folder))
+
+
+# ---------------------------------------------------------------- warehouse
+
+def fill_dynasty_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fantasy table with dynasty points filled in and read it back."""
+    filled = warehouse.fill_dynasty_points(_t(spark, folder, "fantasy_logs"),
+                                           dynasty_game_points(spark, folder))
+    path = run_folder(spark, "fantasy")
+    warehouse.write_table(filled, path)
+    return spark.read.parquet(path).select(*FANTASY_COLUMNS)
