@@ -94,7 +94,7 @@ def cell_text(c: Column | str) -> Column:
     """Visible text of a cell's inner markup: a link gives its link text, other
     tags are stripped, then ``&amp;``, ``&lt;`` and ``&gt;`` are decoded."""
     c = col_of(c)
-    linked = F.when(c.rlike(LINK_RE), F.regexp_extract(c, F.lit(LINK_RE), 1)).otherwise(c)
+    linked = F.when(c.rlike(LINK_RE), F.regexp_extract(c, LINK_RE, 1)).otherwise(c)
     return decode_basic_entities(F.regexp_replace(linked, TAG_RE, ""))
 
 

@@ -16,7 +16,9 @@ from gridiron.operators import aggregates, conform, identity, reports, scoring
 from gridiron.plans import warehouse
 from gridiron.schemas import FANTASY_COLUMNS
 from gridiron.session import run_folder
-from gridiron.sources import queue, rank_sheets
+from gridiron.operators import extract
+from gridiron.sources import profiles, queue, rank_sheets, rosters
+from gridiron.sources.pages import SITE
 from gridiron.sources.tables import player_dim_scan as dim_scan
 from gridiron.sources.tables import read_table
 
@@ -211,3 +213,105 @@ def fill_dynasty_points(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "fantasy")
     warehouse.write_table(filled, path)
     return spark.read.parquet(path).select(*FANTASY_COLUMNS)
+
+
+# ---------------------------------------------------------------- pages
+
+def gamelog_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One cell map per game from the latest fetch of every game-log page."""
+    return extract.extract_stat_table(_t(spark, folder, "raw_pages"), "gamelog").rows
+
+
+def last_row_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """The surviving row per game number on each game-log page."""
+    return extract.last_row_wins(_t(spark, folder, "raw_pages"))
+
+
+def adv_rush_rec_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One advanced rushing and receiving cell map per game."""
+    return extract.extract_stat_table(_t(spark, folder, "raw_pages"), "adv_rush_rec").rows
+
+
+def adv_passing_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One advanced passing cell map per game, for quarterbacks only."""
+    raw = _t(spark, folder, "raw_pages")
+    prof, _ = profiles.profile_extract(profiles.parsed_profiles(raw))
+    return extract.quarterback_only(extract.extract_stat_table(raw, "adv_passing"), prof).rows
+
+
+def fantasy_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One fantasy cell map per game (usage, snaps and the site's point totals)."""
+    return extract.extract_stat_table(_t(spark, folder, "raw_pages"), "fantasy").rows
+
+
+def splits_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One cell map per splits page, family and value."""
+    return extract.extract_splits(_t(spark, folder, "raw_pages")).rows
+
+
+def split_family_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Split rows of each family's last block with their position."""
+    return extract.split_family_fill(_t(spark, folder, "raw_pages"))
+
+
+def route_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Target table of every split row, League dropped."""
+    routed = extract.route_tables(splits_extract(spark, folder))
+    return routed.select("url", "season", "split_family", "split_value", "table_name")
+
+
+def profile_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Full name, position and franchise name of every profile page with a position."""
+    ok, _ = profiles.profile_extract(profiles.parsed_profiles(_t(spark, folder, "raw_pages")))
+    return ok
+
+
+def team_name_to_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Team code of every profile's franchise name."""
+    return profiles.profile_teams(profile_extract(spark, folder)).select("url", "team_name", "team")
+
+
+def season_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-season game-log, advanced, splits and fantasy links of every profile."""
+    return profiles.season_links(profiles.parsed_profiles(_t(spark, folder, "raw_pages")))
+
+
+def roster_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Players on the season roster pages."""
+    return rosters.roster_extract(_t(spark, folder, "raw_pages")).rows
+
+
+def roster_head(spark: SparkSession, folder: str, max_rows: int = 1000) -> DataFrame:
+    """Roster rows whose page position is below ``max_rows``."""
+    head = rosters.roster_head(roster_extract(spark, folder), max_rows)
+    return head.select("url", "row_pos", "player_url")
+
+
+def roster_team_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, franchise name and multi-team flag of every roster row."""
+    return rosters.roster_team_position(_t(spark, folder, "raw_pages"))
+
+
+def resolve_multi_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Team code of every roster row, from the profile for multi-team players."""
+    return identity.resolve_multi_team(roster_team_position(spark, folder),
+                                       profile_extract(spark, folder))
+
+
+def resolve_player_ids(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
+    """Ids and scrape modes of one season's roster players."""
+    roster = roster_extract(spark, folder).filter(F.col("season") == season)
+    resolved, _ = identity.resolve_player_ids(roster, _t(spark, folder, "players"))
+    return resolved
+
+
+def match_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored player's profile url by candidate search, with a status."""
+    return identity.match_profiles(_t(spark, folder, "players"), profile_extract(spark, folder), SITE)
+
+
+def season_scope(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
+    """Season links each latest work item needs."""
+    current = int(as_of[:4]) if int(as_of[5:7]) > 9 else int(as_of[:4]) - 1
+    items = queue.latest_per(work_items_decode(spark, folder), "url")
+    return identity.season_scope(items, season_links(spark, folder), current)
