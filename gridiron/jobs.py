@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gridiron.functions.dates import parse_date, season_of_date as season_of
 from gridiron.functions.teams import canonical_team
 from gridiron.operators import aggregates, conform, identity, reports, scoring
-from gridiron.plans import warehouse
-from gridiron.schemas import FANTASY_COLUMNS
+from gridiron.plans import export, ingest, warehouse
+from gridiron.schemas import FANTASY_COLUMNS, GAMELOG_COLUMNS, PLAYER_COLUMNS
+from gridiron.streaming import queue as stream_queue
 from gridiron.session import run_folder
 from gridiron.operators import extract
 from gridiron.sources import profiles, queue, rank_sheets, rosters
@@ -315,3 +316,181 @@ def season_scope(spark: SparkSession, folder: str, as_of: str = "2024-10-15") ->
     current = int(as_of[:4]) if int(as_of[5:7]) > 9 else int(as_of[:4]) - 1
     items = queue.latest_per(work_items_decode(spark, folder), "url")
     return identity.season_scope(items, season_links(spark, folder), current)
+
+
+# ---------------------------------------------------------------- warehouse writes
+
+def _season_of_as_of(as_of: str) -> int:
+    year, month = int(as_of[:4]), int(as_of[5:7])
+    return year if month > 9 else year - 1
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Game-log page rows in the fixed 60-column layout, owned by stored players."""
+    return ingest.conform_gamelogs(_t(spark, folder, "raw_pages"), _t(spark, folder, "players")).rows
+
+
+def replace_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored game logs of every fetched player-season; returns the table after."""
+    stored = _t(spark, folder, "game_logs").select(*GAMELOG_COLUMNS)
+    conformed = ingest.conform_gamelogs(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"))
+    run = run_folder(spark, "game-logs")
+    table = f"{run}/game_logs"
+    warehouse.write_table(stored, table, ["season"])
+    warehouse.replace_by_scope(spark, table, stored, conformed.rows, conformed.scope,
+                               ["pid", "season"], f"{run}/stage")
+    return warehouse.read_table_as(spark, table, stored)
+
+
+def replace_player_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Load split rows of fetched splits pages into one split table; returns it."""
+    conformed = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"))
+    rows = conformed.rows.withColumn("season", F.col("season").cast("string"))
+    run = run_folder(spark, "splits")
+    warehouse.replace_by_scope(spark, f"{run}/splits", rows, rows, conformed.scope,
+                               ["pid", "season", "split_family"], f"{run}/stage")
+    table = warehouse.read_table_as(spark, f"{run}/splits", rows)
+    return table.select("pid", F.col("season").cast("int").alias("season"), "split_family",
+                        "split_value", "table_name")
+
+
+def upsert_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the player dimension from the latest work items and their profiles."""
+    items = queue.dedupe_work_batch(work_items_decode(spark, folder))
+    prof = profiles.profile_teams(profile_extract(spark, folder))
+    incoming = items.join(prof.select("url", "pos", "team"), "url", "inner").select(*PLAYER_COLUMNS)
+    current = _t(spark, folder, "players").select(*PLAYER_COLUMNS)
+    run = run_folder(spark, "players")
+    warehouse.write_players(spark, f"{run}/players", warehouse.upsert_players(current, incoming),
+                            f"{run}/stage")
+    return spark.read.parquet(f"{run}/players").select(*PLAYER_COLUMNS)
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load players, game logs and fantasy rows into a warehouse; count what it holds."""
+    tables = {name: _t(spark, folder, name) for name in ("players", "game_logs", "fantasy_logs")}
+    root = run_folder(spark, "warehouse")
+    warehouse.load_warehouse(spark, root, tables)
+    return warehouse.warehouse_counts(spark, root, tables)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the season sheets as CSV per season and position; read them back."""
+    path = run_folder(spark, "sheets")
+    export.write_sheets_csv(position_season_sheet(spark, folder), path)
+    return export.read_sheets_csv(spark, path)
+
+
+def player_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one nested JSON document per stored player; read them back."""
+    splits = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players")).rows
+    docs = export.player_documents(_t(spark, folder, "players"), _t(spark, folder, "game_logs"),
+                                   _t(spark, folder, "fantasy_logs"),
+                                   splits.withColumn("season", F.col("season").cast("string")))
+    path = run_folder(spark, "documents")
+    docs.select("json").write.mode("overwrite").text(path)
+    back = spark.read.text(path)
+    return back.select(F.get_json_object("value", "$.pid").alias("pid"), F.col("value").alias("json"))
+
+
+# ---------------------------------------------------------------- queue and ingest
+
+def enqueue_work(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
+    """Queue one message per resolved roster player; read the queue folder back."""
+    resolved = resolve_player_ids(spark, folder, season)
+    messages = queue.encode_items(resolved.withColumnRenamed("player_url", "url"),
+                                  F.col("full_scrape"))
+    queue_dir = run_folder(spark, "queue")
+    stream_queue.enqueue(messages, queue_dir)
+    return stream_queue.read_queue_folder(spark, queue_dir)
+
+
+def plan_work_queue(spark: SparkSession, folder: str, season: int = 2024,
+                    max_rows: int = 1000) -> DataFrame:
+    """Roster pages of a season to queued work items (ids resolved, modes chosen)."""
+    roster = rosters.roster_head(roster_extract(spark, folder).filter(F.col("season") == season),
+                                 max_rows)
+    resolved, _ = identity.resolve_player_ids(roster, _t(spark, folder, "players"))
+    messages = queue.encode_items(resolved.withColumnRenamed("player_url", "url"),
+                                  F.col("full_scrape"))
+    queue_dir = run_folder(spark, "queue")
+    stream_queue.enqueue(messages, queue_dir)
+    return stream_queue.read_queue_folder(spark, queue_dir).select(
+        "url", "pid", "full_scrape_enabled")
+
+
+def drain_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the work queue as a stream to its end, decoding each message once."""
+    run = run_folder(spark, "drain")
+    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet")
+    stream_queue.drain(stream, f"{run}/items", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/items").select("msg_id", "pid", "url", "full_scrape")
+
+
+def _warehouse_from_stored(spark: SparkSession, folder: str, root: str) -> None:
+    tables = {name: _t(spark, folder, name) for name in ("players", "game_logs", "fantasy_logs")}
+    warehouse.load_warehouse(spark, root, tables)
+
+
+def _warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
+    counts = []
+    for name in ("players", *ingest.STAT_TABLE_NAMES):
+        path = f"{root}/{name}"
+        if warehouse.table_exists(spark, path):
+            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(name).alias("table_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def ingest_player_pages(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
+    """Batch ingest of every queued item from fetched pages into a warehouse
+    seeded with the stored tables; returns rows per warehouse table."""
+    root = run_folder(spark, "ingest")
+    _warehouse_from_stored(spark, folder, f"{root}/warehouse")
+    ingest.ingest_batch(spark, work_items_decode(spark, folder), _t(spark, folder, "raw_pages"),
+                        f"{root}/warehouse", f"{root}/stage", _season_of_as_of(as_of))
+    return _warehouse_summary(spark, f"{root}/warehouse")
+
+
+def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
+    """Streaming ingest: drain the queue batch by batch into the warehouse,
+    acknowledging each batch only after its writes; returns rows per table."""
+    root = run_folder(spark, "stream-ingest")
+    _warehouse_from_stored(spark, folder, f"{root}/warehouse")
+    raw_pages = _t(spark, folder, "raw_pages")
+    current = _season_of_as_of(as_of)
+
+    def handle(items: DataFrame, batch_id: int) -> None:
+        ingest.ingest_batch(spark, items, raw_pages, f"{root}/warehouse",
+                            f"{root}/stage/{batch_id}", current)
+
+    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet")
+    stream_queue.consume(stream, handle, f"{root}/checkpoint")
+    return _warehouse_summary(spark, f"{root}/warehouse")
+
+
+def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected page row, page and message with its reason."""
+    raw = _t(spark, folder, "raw_pages")
+    players = _t(spark, folder, "players")
+    parts = [extract.extract_stat_table(raw, w).rejects for w in ("gamelog", "adv_rush_rec", "fantasy")]
+    prof_ok, prof_rejects = profiles.profile_extract(profiles.parsed_profiles(raw))
+    parts.append(extract.quarterback_only(extract.extract_stat_table(raw, "adv_passing"), prof_ok).rejects)
+    parts.append(extract.extract_splits(raw).rejects)
+    parts.append(prof_rejects)
+    roster = rosters.roster_extract(raw)
+    parts.append(roster.rejects)
+    _, id_rejects = identity.resolve_player_ids(roster.rows, players)
+    parts.append(id_rejects)
+    parts.append(ingest.conform_gamelogs(raw, players).rejects.filter(F.col("source") == "conform"))
+    out = parts[0].withColumn("msg_id", F.lit(None).cast("bigint"))
+    for p in parts[1:]:
+        out = out.unionByName(p.withColumn("msg_id", F.lit(None).cast("bigint")))
+    messages = queue.decode_items(_t(spark, folder, "work_queue")).filter(F.col("reject_reason").isNotNull())
+    out = out.unionByName(messages.select(
+        F.lit("queue").alias("source"), F.lit(None).cast("string").alias("url"),
+        F.lit(None).cast("int").alias("row_pos"), F.col("reject_reason").alias("reason"), "msg_id"))
+    return out.select("source", "url", "row_pos", "msg_id", "reason")
