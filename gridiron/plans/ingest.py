@@ -92,6 +92,18 @@ def conform_splits(raw_pages: DataFrame, players: DataFrame, site: str = SITE) -
 
 # ---------------------------------------------------------------- batch ingest
 
+def _staged(spark, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under the batch's stage folder and read it back.
+
+    Several extractions and writes reuse the batch's items, profiles and pages;
+    staging them cuts the lineage, so each later plan starts from a small scan
+    instead of re-deriving (and re-optimizing) the whole chain, and a lost
+    executor recomputes from the staged files rather than from the raw pages.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 STAT_TABLE_NAMES = ("game_logs", "fantasy_logs", "adv_rush_rec", "adv_passing", "splits")
 MAP_TABLE_COLUMNS = ["pid", "fn", "ln", "season", "game_num", "cells"]
 
@@ -112,17 +124,20 @@ def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage
     from gridiron.schemas import FANTASY_COLUMNS, PLAYER_COLUMNS
     from gridiron.sources import profiles, queue
 
-    latest = queue.dedupe_work_batch(items)
-    parsed = profiles.parsed_profiles(raw_pages, site)
+    latest = _staged(spark, queue.dedupe_work_batch(items), f"{stage}/items")
+    item_pages = raw_pages.join(latest.select("url"), "url", "left_semi")
+    parsed = _staged(spark, profiles.parsed_profiles(item_pages, site), f"{stage}/profiles")
     prof, prof_rejects = profiles.profile_extract(parsed)
     item_urls = latest.select(F.col("url").alias("player_url"), "pid", "fn", "ln", "age", "full_scrape")
     incoming_players = (latest.join(prof.select("url", "pos", team_code_of_name("team_name").alias("team")),
                                     "url", "inner")
                         .select(*PLAYER_COLUMNS))
-    links = profiles.season_links(parsed.join(latest.select("url"), "url", "left_semi"), site)
-    scoped = identity.season_scope(latest.select("url", "full_scrape"), links, current_season)
+    links = profiles.season_links(parsed, site)
+    scoped = _staged(spark, identity.season_scope(latest.select("url", "full_scrape"), links,
+                                                  current_season), f"{stage}/links")
     wanted = scoped.select("url", "kind")
-    pages = raw_pages.join(wanted.select("url"), "url", "left_semi")
+    pages = _staged(spark, raw_pages.join(wanted.select("url"), "url", "left_semi"),
+                    f"{stage}/pages")
     owners = item_urls.select("player_url", "pid", "fn", "ln")
 
     def owned(rows: DataFrame) -> DataFrame:
@@ -135,11 +150,11 @@ def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage
                 .join(owners, "player_url", "inner").select("pid", "season").distinct())
 
     gl = extract.extract_stat_table(pages, "gamelog", site)
-    game_logs = conform_cells(owned(gl.rows).withColumn("season", F.col("season").cast("string")),
-                              GAMELOG_COLUMNS)
+    game_logs = _staged(spark, conform_cells(owned(gl.rows).withColumn(
+        "season", F.col("season").cast("string")), GAMELOG_COLUMNS), f"{stage}/game_log_rows")
     fa = extract.extract_stat_table(pages, "fantasy", site)
-    fantasy = conform_cells(owned(fa.rows).withColumn("season", F.col("season").cast("string")),
-                            FANTASY_COLUMNS)
+    fantasy = _staged(spark, conform_cells(owned(fa.rows).withColumn(
+        "season", F.col("season").cast("string")), FANTASY_COLUMNS), f"{stage}/fantasy_rows")
     points = scoring.scored_games(game_logs, incoming_players)
     fantasy = warehouse.fill_dynasty_points(fantasy, points)
     adv = extract.extract_stat_table(pages, "adv_rush_rec", site)

@@ -9,6 +9,7 @@ tools) set it before calling.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-visible folder named by ``spark.checkpoint.dir``."""
-    folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The cluster-visible folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must be present. A session running in local mode
+    without it (a laptop or a test) gets a fresh folder of its own, set once on
+    the session so later jobs share it.
+    """
+    folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        folder = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="gridiron-"))
     return folder.rstrip("/")
 
 
