@@ -72,14 +72,18 @@ def row_array(table_id: str, table_pos: int = 1) -> Column:
         F.lit(table_pos).alias("table_pos"), (i + 1).alias("row_pos"), r.alias("row")))
 
 
+MAP_KEY_POLICY = ("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+
+
 def cell_map(row: Column) -> Column:
-    """Map from each cell's ``data-stat`` name to its text; a repeated name keeps its last cell."""
+    """Map from each cell's ``data-stat`` name to its text; a repeated name keeps its last cell.
+
+    Built with ``map_from_arrays`` under the ``LAST_WIN`` key policy (set by
+    ``table_rows`` on the session), a single linear pass per row.
+    """
     names = F.regexp_extract_all(row, F.lit(CELL_RE), 1)
     values = F.regexp_extract_all(row, F.lit(CELL_RE), 2)
-    entries = F.zip_with(names, values, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(names, i + 2, F.size(names)),
-                                                    lambda x: x == e["k"]))
-    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"], cell_text(e["v"]))))
+    return F.map_from_arrays(names, F.transform(values, cell_text))
 
 
 def table_rows(pages: DataFrame, tables: list[tuple[str, int]], keep: list[str] | None = None) -> DataFrame:
@@ -90,6 +94,7 @@ def table_rows(pages: DataFrame, tables: list[tuple[str, int]], keep: list[str]
     pass and the html is dropped before the explode.
     """
     keep = keep or ["url"]
+    pages.sparkSession.conf.set(*MAP_KEY_POLICY)
     arrays = [row_array(t, p) for t, p in tables]
     all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     exploded = (pages.select(*keep, all_rows.alias("_rows"))
