@@ -382,7 +382,8 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one nested JSON document per stored player; read them back."""
+    """Write nested JSON documents per stored player (one per player, split into
+    parts only for a player holding an outsized share of rows); read them back."""
     splits = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players")).rows
     docs = export.player_documents(_t(spark, folder, "players"), _t(spark, folder, "game_logs"),
                                    _t(spark, folder, "fantasy_logs"),
@@ -390,7 +391,9 @@ def player_json_export(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "documents")
     docs.select("json").write.mode("overwrite").text(path)
     back = spark.read.text(path)
-    return back.select(F.get_json_object("value", "$.pid").alias("pid"), F.col("value").alias("json"))
+    return back.select(F.get_json_object("value", "$.pid").alias("pid"),
+                       F.get_json_object("value", "$.part").cast("int").alias("part"),
+                       F.col("value").alias("json"))
 
 
 # ---------------------------------------------------------------- queue and ingest

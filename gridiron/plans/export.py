@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from gridiron.schemas import GAMELOG_COLUMNS, POINTS_TYPE
 
@@ -47,33 +48,77 @@ def _sorted_by(entries, key: str):
                         .when(a[key] > b[key], 1).otherwise(0))
 
 
+ROWS_PER_DOCUMENT = 5000
+
+
+def document_parts(players: DataFrame, *row_sets: DataFrame) -> DataFrame:
+    """``pid, parts``: how many documents a player's rows are split into.
+
+    Counting is a partial aggregation per player. A player with at most
+    ``ROWS_PER_DOCUMENT`` rows (every real player) gets one document; a player
+    id holding a large share of all rows (such as a test placeholder) is
+    split, so no document, task or group grows with the table.
+    """
+    counts = None
+    for rows in row_sets:
+        c = rows.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+        counts = c if counts is None else counts.unionByName(c)
+    totals = counts.groupBy("pid").agg(F.sum("n").alias("n"))
+    return (players.select("pid").distinct().join(totals, "pid", "left")
+            .select("pid", F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("n"), F.lit(0))
+                                                       / F.lit(ROWS_PER_DOCUMENT))).cast("int")
+                    .alias("parts")))
+
+
+def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Assign each row a document part by hashing its content (one part for most
+    players). Map columns cannot be hashed; the other columns identify a row."""
+    hashed = [f.name for f in rows.schema.fields if not isinstance(f.dataType, MapType)]
+    return (rows.join(parts, "pid", "inner")
+            .withColumn("part", F.pmod(F.xxhash64(*hashed), F.col("parts")).cast("int"))
+            .drop("parts"))
+
+
 def player_documents(players: DataFrame, game_logs: DataFrame, fantasy_logs: DataFrame,
                      splits: DataFrame) -> DataFrame:
-    """One nested document per stored player: identity and ``seasons`` with each
+    """Nested documents per stored player: identity and ``seasons`` with each
     season's teams, game-log and fantasy rows (ordered by game number, repeats
-    kept) and splits (by family, then value). Documents are assembled per
-    (player, season) first and then per player."""
+    kept) and splits (by family, then value).
+
+    A player has one document unless it holds more than ``ROWS_PER_DOCUMENT``
+    rows; then its rows are spread over ``parts`` documents numbered by
+    ``part``, each carrying the identity, and concatenating their seasons gives
+    the whole history. Documents are assembled per (player, part, season) first
+    and then per (player, part).
+    """
     ident = {"pid", "fn", "ln", "season"}
-    logs = (game_logs.select("pid", "season", "game_num", "team",
-                             _cells_of(GAMELOG_COLUMNS, ident).alias("cells"))
-            .groupBy("pid", "season")
+    parts = document_parts(players, game_logs.select("pid"), fantasy_logs.select("pid"),
+                           splits.select("pid"))
+    key = ["pid", "part", "season"]
+    logs = (_with_part(game_logs, parts)
+            .select(*key, "game_num", "team", _cells_of(GAMELOG_COLUMNS, ident).alias("cells"))
+            .groupBy(*key)
             .agg(_sorted_by(F.collect_list(F.struct("game_num", "cells")), "game_num").alias("gamelogs"),
                  F.sort_array(F.collect_set(F.when(F.trim("team") != "", F.col("team")))).alias("teams")))
-    fant = (fantasy_logs.select("pid", "season", "game_num",
-                                _cells_of(list(fantasy_logs.columns), ident).alias("cells"))
-            .groupBy("pid", "season")
+    fant = (_with_part(fantasy_logs, parts)
+            .select(*key, "game_num", _cells_of(list(fantasy_logs.columns), ident).alias("cells"))
+            .groupBy(*key)
             .agg(_sorted_by(F.collect_list(F.struct("game_num", "cells")), "game_num").alias("fantasy")))
-    fam = (splits.groupBy("pid", "season", "split_family")
+    fam = (_with_part(splits, parts).groupBy(*key, "split_family")
            .agg(_sorted_by(F.collect_list(F.struct("split_value", "cells")), "split_value").alias("values"))
-           .groupBy("pid", "season")
+           .groupBy(*key)
            .agg(_sorted_by(F.collect_list(F.struct("split_family", "values")), "split_family")
                 .alias("splits")))
-    seasons = (logs.join(fant, ["pid", "season"], "full").join(fam, ["pid", "season"], "full")
-               .select("pid", F.struct(F.col("season").alias("year"), "teams", "gamelogs", "fantasy",
-                                       "splits").alias("season_doc"))
-               .groupBy("pid")
+    seasons = (logs.join(fant, key, "full").join(fam, key, "full")
+               .select("pid", "part", F.struct(F.col("season").alias("year"), "teams", "gamelogs",
+                                               "fantasy", "splits").alias("season_doc"))
+               .groupBy("pid", "part")
                .agg(_sorted_by(F.collect_list("season_doc"), "year").alias("seasons")))
-    docs = players.select("pid", "ln", "fn", "pos", F.col("team").alias("curr_team")) \
-        .join(seasons, "pid", "left")
-    return docs.select("pid", F.to_json(F.struct("pid", "ln", "fn", "pos", "curr_team", "seasons"),
-                                        {"ignoreNullFields": "false"}).alias("json"))
+    every_part = parts.select("pid", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+                              .alias("part"))
+    docs = (players.select("pid", "ln", "fn", "pos", F.col("team").alias("curr_team"))
+            .join(every_part, "pid", "inner")
+            .join(seasons, ["pid", "part"], "left"))
+    return docs.select("pid", "part", F.to_json(
+        F.struct("pid", "ln", "fn", "pos", "curr_team", "part", "parts", "seasons"),
+        {"ignoreNullFields": "false"}).alias("json"))
