@@ -95,6 +95,12 @@ def position_season_sheet(spark: SparkSession, folder: str) -> DataFrame:
                                             _t(spark, folder, "players"))
 
 
+def gamelog_fantasy_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored game-log row with its game's fantasy columns and the player's current team."""
+    return reports.gamelog_fantasy_join(_t(spark, folder, "game_logs"), _t(spark, folder, "fantasy_logs"),
+                                        _t(spark, folder, "players"))
+
+
 # ---------------------------------------------------------------- stored tables
 
 def clean_cells(spark: SparkSession, folder: str) -> DataFrame:

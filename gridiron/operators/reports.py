@@ -71,3 +71,39 @@ def qb_game_report(game_logs: DataFrame) -> DataFrame:
 def flex_game_report(game_logs: DataFrame) -> DataFrame:
     rows = game_report(game_logs, FLEX_GROUPS)
     return rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+
+
+FANTASY_PREFIX = "fantasy_"
+
+
+def gamelog_fantasy_join(game_logs: DataFrame, fantasy_logs: DataFrame,
+                         players: DataFrame) -> DataFrame:
+    """Each game-log row with its game's fantasy columns side by side.
+
+    Rows lead with ``pid, fn, ln, season`` and the player's current team, then
+    the game-log columns, then the fantasy columns prefixed ``fantasy_``. The
+    fantasy table is first reduced to one row per (player, season, game
+    number): a game whose distinct fantasy rows disagree keeps none and is
+    marked ``ambiguous``, one with no fantasy row is ``missing``. The join is
+    therefore many-to-one, so repeated game keys on both sides (as a
+    placeholder id has) never multiply into all pairs.
+    """
+    key = ["pid", "season", "game_num"]
+    stat_cols = [c for c in fantasy_logs.columns if c not in key]
+    per_game = (fantasy_logs.dropDuplicates()
+                .groupBy(*key)
+                .agg(F.count(F.lit(1)).alias("_versions"),
+                     F.first(F.struct(*stat_cols)).alias("_f")))
+    fantasy = per_game.select(
+        *[F.col(k).alias(f"_{k}") for k in key], "_versions",
+        *[F.when(F.col("_versions") == 1, F.col(f"_f.{c}")).alias(FANTASY_PREFIX + c)
+          for c in stat_cols])
+    cond = [F.col(k) == F.col(f"_{k}") for k in key]
+    joined = game_logs.join(fantasy, cond[0] & cond[1] & cond[2], "left")
+    current = players.select(F.col("pid").alias("_player"), F.col("team").alias("curr_team"))
+    joined = joined.join(current, F.col("pid") == F.col("_player"), "left")
+    log_cols = [c for c in game_logs.columns if c not in ("pid", "fn", "ln", "season")]
+    status = (F.when(F.col("_versions").isNull(), F.lit("missing"))
+              .when(F.col("_versions") > 1, F.lit("ambiguous")).otherwise(F.lit("matched")))
+    return joined.select("pid", "fn", "ln", "season", "curr_team", *log_cols,
+                         *[FANTASY_PREFIX + c for c in stat_cols], status.alias("fantasy_status"))

@@ -130,3 +130,29 @@ def test_upsert_players(spark, request, which):
     stored = spark.read.parquet(os.path.join(folder, "players.parquet")).collect()
     want = {tuple(r) for r in stored if r.pid not in incoming} | set(incoming.values())
     assert {tuple(r) for r in jobs.upsert_players(spark, folder).collect()} == want
+
+
+def test_gamelog_fantasy_join(spark, odd):
+    logs = spark.read.parquet(os.path.join(odd, "game_logs.parquet")).collect()
+    fantasy = spark.read.parquet(os.path.join(odd, "fantasy_logs.parquet")).collect()
+    teams = {r.pid: r.team for r in spark.read.parquet(os.path.join(odd, "players.parquet")).collect()}
+    key = ("pid", "season", "game_num")
+    versions = {}
+    for f in fantasy:
+        d = f.asDict()
+        versions.setdefault(tuple(d[k] for k in key), set()).add(
+            tuple((c, v) for c, v in d.items() if c not in key))
+    stat_cols = [c for c in fantasy[0].asDict() if c not in key]
+    want = []
+    for r in logs:
+        d = r.asDict()
+        found = versions.get(tuple(d[k] for k in key), set())
+        one = dict(next(iter(found))) if len(found) == 1 else {}
+        status = "missing" if not found else ("matched" if len(found) == 1 else "ambiguous")
+        row = [d["pid"], d["fn"], d["ln"], d["season"], teams.get(d["pid"])]
+        row += [v for c, v in d.items() if c not in ("pid", "fn", "ln", "season")]
+        row += [one.get(c) for c in stat_cols] + [status]
+        want.append(tuple(row))
+    got = [tuple(r) for r in jobs.gamelog_fantasy_join(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert {w[-1] for w in want} >= {"matched", "missing"}
