@@ -3,7 +3,7 @@
 Each extractor returns the kept rows and, separately, the rejected rows with a
 reason. Order-dependent rules (the last row per game wins, split labels carry
 forward) are windows partitioned by page url, which reuse the partitioning of
-the latest-fetch aggregation.
+the latest-fetch window.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions.dates import season_of_text
-from gridiron.sources.pages import SITE, latest_pages, player_url_of, table_rows
+from gridiron.sources.pages import SITE, latest_table_rows, player_url_of
 
 STAT_TABLES = {
     "gamelog": ("gamelog", "stats"),
@@ -39,8 +39,7 @@ def _rejects(df: DataFrame, source: str, reason) -> DataFrame:
 
 def body_rows(raw_pages: DataFrame, kind: str, table_id: str, site: str = SITE) -> DataFrame:
     """Non-header body rows of one table on the latest fetch of each page of ``kind``."""
-    pages = latest_pages(raw_pages, kind, site)
-    return table_rows(pages, [(table_id, 1)]).filter(~F.col("is_header"))
+    return latest_table_rows(raw_pages, kind, [(table_id, 1)], site).filter(~F.col("is_header"))
 
 
 def last_row_per_game(rows: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ SPLIT_LABELS = {1: "split_id", 2: "split_type"}
 
 def split_rows(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
     """Non-header rows of both split tables, in page order, with their label text."""
-    pages = latest_pages(raw_pages, "splits", site)
-    rows = table_rows(pages, SPLIT_TABLES).filter(~F.col("is_header"))
+    rows = latest_table_rows(raw_pages, "splits", SPLIT_TABLES, site).filter(~F.col("is_header"))
     label = (F.when(F.col("table_pos") == 1, F.col("cells")[SPLIT_LABELS[1]])
              .otherwise(F.col("cells")[SPLIT_LABELS[2]]))
     return rows.withColumn("label", label)

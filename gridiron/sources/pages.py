@@ -4,17 +4,18 @@
 of a url counts. Page kinds are told apart by url. Tables are read with
 regular expressions inside Spark (no Python per row): the body of the table
 with the exact id is cut out, split into rows, and each row into cells keyed
-by their ``data-stat`` names. The html column is dropped as soon as the rows
-are cut out, so exploded rows never carry the page.
+by their ``data-stat`` names.
 
-Deduplicating fetches groups pages by url; the extractors' per-page windows
-(last row per game, split families) are partitioned by url too, so they reuse
-that hash partitioning instead of shuffling again.
+Every fetch is cut into rows where it is read, so the html never crosses a
+shuffle: only compact rows do. The latest fetch of each url is then chosen by
+a window partitioned by url, and the extractors' per-page windows (last row
+per game, split families) are partitioned by url too, so one exchange of
+compact rows serves all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions.cells import cell_text
@@ -44,20 +45,6 @@ def kind_filter(url: Column, kind: str, site: str = SITE) -> Column:
     return url.startswith(site) & url.rlike(pattern)
 
 
-def latest_pages(raw_pages: DataFrame, kind: str | None = None, site: str = SITE) -> DataFrame:
-    """One row per url (of ``kind``, if given): its latest fetch's ``html``.
-
-    Ties on ``fetched_at`` go to the larger html text so the result is
-    deterministic. Partial aggregation keeps one candidate per url per task.
-    """
-    pages = raw_pages
-    if kind is not None:
-        pages = pages.filter(kind_filter(F.col("url"), kind, site))
-    return (pages.groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "html")).alias("_latest"))
-            .select("url", F.col("_latest.html").alias("html")))
-
-
 def table_body(table_id: str) -> Column:
     """The inner html of the ``<tbody>`` of the table whose id is exactly ``table_id``."""
     pattern = (r"""(?s)<table\b[^>]*?\bid\s*=\s*["']""" + table_id + r"""["'][^>]*>"""
@@ -86,12 +73,20 @@ def cell_map(row: Column) -> Column:
     return F.map_from_arrays(names, F.transform(values, cell_text))
 
 
+def _row_columns(row: Column) -> list[Column]:
+    return [
+        row.rlike(HEADER_ROW_RE).alias("is_header"),
+        cell_map(row).alias("cells"),
+        F.regexp_extract_all(row, F.lit(ANY_CELL_RE), 0).alias("raw_cells"),
+    ]
+
+
 def table_rows(pages: DataFrame, tables: list[tuple[str, int]], keep: list[str] | None = None) -> DataFrame:
     """Explode the body rows of the given ``(table_id, table_pos)`` tables of each page.
 
     Returns ``keep`` columns (default ``url``), ``table_pos``, ``row_pos``,
-    ``is_header`` and ``cells``. The tables of one page are cut out in a single
-    pass and the html is dropped before the explode.
+    ``is_header``, ``cells`` and ``raw_cells``. The tables of one page are cut
+    out in a single pass and the html is dropped before the explode.
     """
     keep = keep or ["url"]
     pages.sparkSession.conf.set(*MAP_KEY_POLICY)
@@ -99,14 +94,44 @@ def table_rows(pages: DataFrame, tables: list[tuple[str, int]], keep: list[str]
     all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     exploded = (pages.select(*keep, all_rows.alias("_rows"))
                 .select(*keep, F.explode("_rows").alias("_r")))
-    return exploded.select(
-        *keep,
-        F.col("_r.table_pos").alias("table_pos"),
-        F.col("_r.row_pos").alias("row_pos"),
-        F.col("_r.row").rlike(HEADER_ROW_RE).alias("is_header"),
-        cell_map(F.col("_r.row")).alias("cells"),
-        F.regexp_extract_all(F.col("_r.row"), F.lit(ANY_CELL_RE), 0).alias("raw_cells"),
-    )
+    return exploded.select(*keep, F.col("_r.table_pos").alias("table_pos"),
+                           F.col("_r.row_pos").alias("row_pos"), *_row_columns(F.col("_r.row")))
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread fetched pages over the session's task slots before a CPU-heavy parse,
+    but only when the scan yields fewer splits than slots (a small input in a
+    few files). A large input already has many splits and is left as read, so
+    its html is never shuffled."""
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
+
+
+def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, int]],
+                      site: str = SITE) -> DataFrame:
+    """Body rows of the given tables on the latest fetch of every page of ``kind``.
+
+    Each fetch is cut into rows map-side, tagged with its version
+    ``(fetched_at, xxhash64(html))``; a fetch without rows still leaves one
+    empty marker row, so a newer empty page hides an older full one. A
+    window partitioned by url keeps the rows of the latest version (equal
+    times go to the larger hash). Columns as ``table_rows``, header rows
+    included and flagged.
+    """
+    raw_pages.sparkSession.conf.set(*MAP_KEY_POLICY)
+    arrays = [row_array(t, p) for t, p in tables]
+    all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    fetches = (spread_for_parsing(raw_pages.filter(kind_filter(F.col("url"), kind, site)))
+               .select("url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
+                       F.explode_outer(all_rows).alias("_r")))
+    rows = fetches.select("url", "_version", F.col("_r.table_pos").alias("table_pos"),
+                          F.col("_r.row_pos").alias("row_pos"), *_row_columns(F.col("_r.row")))
+    newest = F.max("_version").over(Window.partitionBy("url"))
+    return (rows.withColumn("_newest", newest)
+            .filter((F.col("_version") == F.col("_newest")) & F.col("row_pos").isNotNull())
+            .drop("_version", "_newest"))
 
 
 def player_url_of(url: Column) -> Column:

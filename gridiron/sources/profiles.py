@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gridiron.functions.teams import team_code_of_name
-from gridiron.sources.pages import SITE, latest_pages
+from gridiron.sources.pages import SITE, kind_filter, spread_for_parsing
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
@@ -181,9 +181,18 @@ def _parse_profiles(pages: pd.Series) -> pd.DataFrame:
 
 
 def parsed_profiles(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """Latest fetch of every profile page, parsed: ``url, full_name, pos, team_name, links``."""
-    pages = latest_pages(raw_pages, "profile", site)
-    return pages.select("url", _parse_profiles("html").alias("p")).select("url", "p.*")
+    """Latest fetch of every profile page, parsed: ``url, full_name, pos, team_name, links``.
+
+    Every fetch is parsed where it is read; only the small parsed fields are
+    shuffled, and ``max_by`` over ``(fetched_at, html hash)`` is partially
+    aggregated map-side, so a url fetched very often sends one candidate per
+    task, never its pages.
+    """
+    fetches = spread_for_parsing(raw_pages.filter(kind_filter(F.col("url"), "profile", site))).select(
+        "url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
+        _parse_profiles("html").alias("p"))
+    latest = fetches.groupBy("url").agg(F.max_by("p", "_version").alias("p"))
+    return latest.select("url", "p.*")
 
 
 def profile_extract(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
