@@ -416,15 +416,23 @@ def enqueue_work(spark: SparkSession, folder: str, season: int = 2024) -> DataFr
 
 def plan_work_queue(spark: SparkSession, folder: str, season: int = 2024,
                     max_rows: int = 1000) -> DataFrame:
-    """Roster pages of a season to queued work items (ids resolved, modes chosen)."""
-    roster = rosters.roster_head(roster_extract(spark, folder).filter(F.col("season") == season),
-                                 max_rows)
-    resolved, _ = identity.resolve_player_ids(roster, _t(spark, folder, "players"))
+    """Roster pages of a season to queued work items (ids resolved, modes chosen).
+
+    Messages are appended to ``<run>/queue``; roster rows rejected for a bad
+    age or a missing link, and urls held by several stored ids, are written
+    with their reasons to ``<run>/rejects`` and not queued.
+    """
+    extracted = rosters.roster_extract(_t(spark, folder, "raw_pages"))
+    roster = rosters.roster_head(extracted.rows.filter(F.col("season") == season), max_rows)
+    resolved, id_rejects = identity.resolve_player_ids(roster, _t(spark, folder, "players"))
+    roster_rejects = rosters.roster_head(
+        extracted.rejects.filter(F.col("url").contains(f"/years/{season}/")), max_rows)
+    run = run_folder(spark, "plan")
+    warehouse.write_table(roster_rejects.unionByName(id_rejects), f"{run}/rejects")
     messages = queue.encode_items(resolved.withColumnRenamed("player_url", "url"),
                                   F.col("full_scrape"))
-    queue_dir = run_folder(spark, "queue")
-    stream_queue.enqueue(messages, queue_dir)
-    return stream_queue.read_queue_folder(spark, queue_dir).select(
+    stream_queue.enqueue(messages, f"{run}/queue")
+    return stream_queue.read_queue_folder(spark, f"{run}/queue").select(
         "url", "pid", "full_scrape_enabled")
 
 

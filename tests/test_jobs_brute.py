@@ -156,3 +156,38 @@ def test_gamelog_fantasy_join(spark, odd):
     got = [tuple(r) for r in jobs.gamelog_fantasy_join(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert {w[-1] for w in want} >= {"matched", "missing"}
+
+
+def _single_holders(spark, folder):
+    holders = {}
+    for p in spark.read.parquet(os.path.join(folder, "players.parquet")).collect():
+        holders.setdefault(p.url, []).append(p)
+    return {u: ps[0] for u, ps in holders.items() if len(ps) == 1}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_conform_schema(spark, request, which):
+    from gridiron.schemas import GAMELOG_COLUMNS
+    folder = request.getfixturevalue(which)
+    owners = _single_holders(spark, folder)
+    want = []
+    for r in jobs.gamelog_extract(spark, folder).collect():
+        p = owners.get(r.player_url)
+        if p is None:
+            continue
+        row = {"pid": p.pid, "fn": p.fn, "ln": p.ln, "season": str(r.season)}
+        want.append(tuple(row[c] if c in row else r.cells.get(c) for c in GAMELOG_COLUMNS))
+    got = [tuple(r) for r in jobs.conform_schema(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_replace_player_splits_without_stored_table(spark, request, which):
+    folder = request.getfixturevalue(which)
+    owners = _single_holders(spark, folder)
+    want = {(owners[r.url.split("/splits/")[0] + ".htm"].pid, r.season, r.split_family, r.split_value,
+             r.table_name)
+            for r in jobs.route_tables(spark, folder).collect()
+            if r.url.split("/splits/")[0] + ".htm" in owners}
+    got = [tuple(r) for r in jobs.replace_player_splits(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
