@@ -14,7 +14,8 @@ from gridiron.functions.dates import parse_date, season_of_date as season_of
 from gridiron.functions.teams import canonical_team
 from gridiron.operators import aggregates, conform, identity, reports, scoring
 from gridiron.plans import export, ingest, warehouse
-from gridiron.schemas import FANTASY_COLUMNS, GAMELOG_COLUMNS, PLAYER_COLUMNS
+from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, FANTASY_COLUMNS,
+                              GAMELOG_COLUMNS, PLAYER_COLUMNS)
 from gridiron.streaming import queue as stream_queue
 from gridiron.session import run_folder
 from gridiron.operators import extract
@@ -336,6 +337,20 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.conform_gamelogs(_t(spark, folder, "raw_pages"), _t(spark, folder, "players")).rows
 
 
+def adv_rush_rec_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Advanced rushing and receiving page rows in the fixed 39-column layout, owned by stored players."""
+    return ingest.conform_stat_pages(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"),
+                                     "adv_rush_rec", ADV_RUSH_REC_COLUMNS).rows
+
+
+def adv_passing_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterbacks' advanced passing page rows in the fixed 37-column layout, owned by stored players."""
+    raw = _t(spark, folder, "raw_pages")
+    prof, _ = profiles.profile_extract(profiles.parsed_profiles(raw))
+    return ingest.conform_stat_pages(raw, _t(spark, folder, "players"), "adv_passing",
+                                     ADV_PASSING_COLUMNS, profiles=prof).rows
+
+
 def replace_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Replace stored game logs of every fetched player-season; returns the table after."""
     stored = _t(spark, folder, "game_logs").select(*GAMELOG_COLUMNS)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridiron.functions.dates import season_of_text
 from gridiron.operators import extract
 from gridiron.operators.conform import conform_cells
-from gridiron.schemas import GAMELOG_COLUMNS
+from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, GAMELOG_COLUMNS,
+                              SPLIT_TABLE_COLUMNS)
 from gridiron.sources.pages import SITE, kind_filter, player_url_of
 
 
@@ -59,22 +60,38 @@ def fetched_pages(raw_pages: DataFrame, kind: str, site: str = SITE) -> DataFram
                     season_of_text("url").alias("season")))
 
 
-def conform_gamelogs(raw_pages: DataFrame, players: DataFrame, site: str = SITE) -> Conformed:
-    """Game-log page rows in the fixed 60-column layout, owned by stored players.
+STAT_PAGE_KINDS = {"gamelog": "gamelog", "adv_rush_rec": "advanced", "adv_passing": "advanced",
+                   "fantasy": "fantasy"}
+
+
+def conform_stat_pages(raw_pages: DataFrame, players: DataFrame, which: str, layout: list[str],
+                       site: str = SITE, profiles: DataFrame | None = None) -> Conformed:
+    """Rows of the stat table ``which`` in a fixed ``layout``, owned by stored players.
 
-    The scope is every (pid, season) of a fetched game-log page with exactly one
-    owner, whether or not the page yielded rows.
+    ``pid, fn, ln`` come from the one stored player holding the page's player
+    url; pages of unknown or ambiguous urls are rejected. The scope is every
+    (pid, season) of a fetched page with exactly one owner, whether or not the
+    page yielded rows. Advanced passing also needs ``profiles``: only
+    quarterbacks' pages count.
     """
-    extracted = extract.extract_stat_table(raw_pages, "gamelog", site)
-    pages = fetched_pages(raw_pages, "gamelog", site)
+    extracted = extract.extract_stat_table(raw_pages, which, site)
+    pages = fetched_pages(raw_pages, STAT_PAGE_KINDS[which], site)
+    if which == "adv_passing":
+        extracted = extract.quarterback_only(extracted, profiles)
+        qbs = profiles.filter(F.col("pos") == "QB").select(F.col("url").alias("player_url"))
+        pages = pages.join(qbs, "player_url", "left_semi")
     owned, rejects = page_owners(pages, players)
     rows = extracted.rows.join(owned.select("url", "pid", "fn", "ln"), "url", "inner")
-    conformed = conform_cells(rows.withColumn("season", F.col("season").cast("string")),
-                              GAMELOG_COLUMNS)
+    conformed = conform_cells(rows.withColumn("season", F.col("season").cast("string")), layout)
     scope = owned.select("pid", F.col("season").cast("string").alias("season")).distinct()
     return Conformed(conformed, scope, rejects.unionByName(extracted.rejects))
 
 
+def conform_gamelogs(raw_pages: DataFrame, players: DataFrame, site: str = SITE) -> Conformed:
+    """Game-log page rows in the fixed 60-column layout, owned by stored players."""
+    return conform_stat_pages(raw_pages, players, "gamelog", GAMELOG_COLUMNS, site)
+
+
 SPLIT_COLUMNS = ["pid", "season", "split_family", "split_value", "table_name", "cells"]
 
 
@@ -105,7 +122,6 @@ def _staged(spark, df: DataFrame, path: str) -> DataFrame:
 
 
 STAT_TABLE_NAMES = ("game_logs", "fantasy_logs", "adv_rush_rec", "adv_passing", "splits")
-MAP_TABLE_COLUMNS = ["pid", "fn", "ln", "season", "game_num", "cells"]
 
 
 def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage: str,
@@ -158,15 +174,15 @@ def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage
     points = scoring.scored_games(game_logs, incoming_players)
     fantasy = warehouse.fill_dynasty_points(fantasy, points)
     adv = extract.extract_stat_table(pages, "adv_rush_rec", site)
-    adv_rows = owned(adv.rows).select(*MAP_TABLE_COLUMNS[:3], F.col("season").cast("string").alias("season"),
-                                      "game_num", "cells")
+    adv_rows = conform_cells(owned(adv.rows).withColumn("season", F.col("season").cast("string")),
+                             ADV_RUSH_REC_COLUMNS)
     qb = extract.quarterback_only(extract.extract_stat_table(pages, "adv_passing", site), prof)
-    qb_rows = owned(qb.rows).select(*MAP_TABLE_COLUMNS[:3], F.col("season").cast("string").alias("season"),
-                                    "game_num", "cells")
+    qb_rows = conform_cells(owned(qb.rows).withColumn("season", F.col("season").cast("string")),
+                            ADV_PASSING_COLUMNS)
     sp = extract.extract_splits(pages, site)
-    split_rows = (owned(extract.route_tables(sp.rows))
-                  .select("pid", F.col("season").cast("string").alias("season"), "split_family",
-                          "split_value", "table_name", "cells"))
+    split_rows = conform_cells(
+        owned(extract.route_tables(sp.rows)).withColumn("season", F.col("season").cast("string")),
+        SPLIT_TABLE_COLUMNS, identity=("pid", "fn", "ln", "season", "split_family", "table_name"))
 
     targets = {
         "game_logs": (game_logs, scope_of("gamelog"), ["pid", "season"]),

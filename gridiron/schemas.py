@@ -41,6 +41,41 @@ FANTASY_COLUMNS = (
        "fantasy_points", "draftkings_points", "fanduel_points", "dynasty_points"]
 )
 
+# Stored advanced rushing and receiving layout (39 columns), in the site's names.
+ADV_RUSH_REC_COLUMNS = (
+    "pid fn ln season ranker game_date game_num week_num age team game_location opp game_result "
+    "targets rec rec_yds rec_td rec_first_down rec_air_yds rec_air_yds_per_rec rec_yac rec_yac_per_rec "
+    "rec_adot rec_broken_tackles rec_broken_tackles_per_rec rec_drops rec_drop_pct rec_target_int "
+    "rec_pass_rating "
+    "rush_att rush_yds rush_td rush_first_down rush_yds_before_contact rush_yds_bc_per_rush rush_yac "
+    "rush_yac_per_rush rush_broken_tackles rush_broken_tackles_per_rush"
+).split()
+
+# Stored advanced passing layout (37 columns), in the site's names.
+ADV_PASSING_COLUMNS = (
+    "pid fn ln season ranker game_date game_num week_num age team game_location opp game_result "
+    "pass_cmp pass_att pass_yds pass_first_down pass_first_down_pct pass_target_yds pass_tgt_yds_per_att "
+    "pass_air_yds pass_air_yds_per_cmp pass_air_yds_per_att pass_yac pass_yac_per_cmp "
+    "pass_drops pass_drop_pct pass_poor_throws pass_poor_throw_pct "
+    "pass_sacked pass_blitzed pass_hurried pass_hits pass_pressured pass_pressured_pct "
+    "rush_scrambles rush_scrambles_yds_per_att"
+).split()
+
+# Stored split layout (60 columns, the same for every split family), plus the
+# family each row belongs to and its target table name.
+SPLIT_STAT_COLUMNS = (
+    "pid fn ln season split_id split_type split_value g wins losses ties "
+    "targets rec rec_yds rec_yds_per_rec rec_td rec_first_down catch_pct rec_yds_per_tgt rec_per_g "
+    "rec_yds_per_g "
+    "rush_att rush_yds rush_yds_per_att rush_td rush_first_down rush_att_per_g rush_yds_per_g "
+    "pass_cmp pass_att pass_inc pass_cmp_perc pass_yds pass_td pass_first_down pass_int pass_rating "
+    "pass_sacked pass_sacked_yds pass_yds_per_att pass_adj_yds_per_att pass_att_per_g pass_yds_per_g "
+    "kick_ret kick_ret_yds kick_ret_yds_per_ret kick_ret_td "
+    "punt_ret punt_ret_yds punt_ret_yds_per_ret punt_ret_td "
+    "two_pt_md all_td scoring fumbles fumbles_lost fumbles_forced fumbles_rec fumbles_rec_yds fumbles_rec_td"
+).split()
+SPLIT_TABLE_COLUMNS = SPLIT_STAT_COLUMNS + ["split_family", "table_name"]
+
 # Identity columns put in front of every extracted stat row.
 IDENTITY_COLUMNS = ["pid", "fn", "ln", "season"]
 

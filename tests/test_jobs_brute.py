@@ -191,3 +191,24 @@ def test_replace_player_splits_without_stored_table(spark, request, which):
             if r.url.split("/splits/")[0] + ".htm" in owners}
     got = [tuple(r) for r in jobs.replace_player_splits(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("job, extract_job, layout", [
+    ("adv_rush_rec_conform", "adv_rush_rec_extract", "ADV_RUSH_REC_COLUMNS"),
+    ("adv_passing_conform", "adv_passing_extract", "ADV_PASSING_COLUMNS"),
+])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_advanced_conform(spark, request, which, job, extract_job, layout):
+    from gridiron import schemas
+    columns = getattr(schemas, layout)
+    folder = request.getfixturevalue(which)
+    owners = _single_holders(spark, folder)
+    want = []
+    for r in getattr(jobs, extract_job)(spark, folder).collect():
+        p = owners.get(r.player_url)
+        if p is not None:
+            ident = {"pid": p.pid, "fn": p.fn, "ln": p.ln, "season": str(r.season)}
+            want.append(tuple(ident[c] if c in ident else r.cells.get(c) for c in columns))
+    got = [tuple(r) for r in getattr(jobs, job)(spark, folder).collect()]
+    assert [f.name for f in getattr(jobs, job)(spark, folder).schema.fields] == columns
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -27,6 +27,7 @@ def game(pid, game_num, week="1", season="2023", **stats):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
+    # Players, games, box scores, lineups and defenses below are made up for the test.
     players = [("te", "T", "E", "TE", "DEN", "25", "u1"), ("wr", "W", "R", "WR", "DEN", "25", "u2")]
     logs = [
         game("te", "1", rec="5", rec_yds="60", rec_td="1", targets="7"),

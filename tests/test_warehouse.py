@@ -15,6 +15,7 @@ def table_rows(spark, path, template):
 
 
 def test_replace_by_scope_is_replay_safe(spark, tmp_path):
+    # Rows made up for the test.
     stored = spark.createDataFrame([("a", "2020", "1", "old"), ("a", "2021", "1", "keep"),
                                     ("b", "2020", "1", "keep"), ("a", "2020", "1", "old")], DDL)
     incoming = spark.createDataFrame([("a", "2020", "1", "new"), ("a", "2020", "2", "new")], DDL)
@@ -40,6 +41,7 @@ def test_empty_reload_clears_an_emptied_season(spark, tmp_path):
 
 
 def test_upsert_replaces_by_pid(spark):
+    # Players made up for the test.
     cols = ", ".join(f"{c} string" for c in PLAYER_COLUMNS)
     current = spark.createDataFrame([("p1", "A", "B", "WR", "DEN", "25", "u1"),
                                      ("p2", "C", "D", "QB", None, None, "u2")], cols)
