@@ -363,6 +363,36 @@ def replace_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_table_as(spark, table, stored)
 
 
+def fantasy_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Fantasy page rows in the fixed 44-column fantasy layout, owned by stored players."""
+    return ingest.conform_stat_pages(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"),
+                                     "fantasy", FANTASY_COLUMNS).rows
+
+
+def replace_player_fantasy(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored fantasy rows of every player-season whose fantasy page was fetched.
+
+    Incoming rows are the conformed fantasy rows with ``dynasty_points`` filled
+    from the scored rows of the fetched game-log pages; the scope is every
+    owned fantasy page's (pid, season), even one that yields no rows. Returns
+    the table after the replace.
+    """
+    raw, players = _t(spark, folder, "raw_pages"), _t(spark, folder, "players")
+    stored = _t(spark, folder, "fantasy_logs").select(*FANTASY_COLUMNS)
+    fantasy = ingest.conform_stat_pages(raw, players, "fantasy", FANTASY_COLUMNS)
+    logs = ingest.conform_gamelogs(raw, players)
+    run = run_folder(spark, "fantasy")
+    incoming_logs = f"{run}/incoming_game_logs"
+    warehouse.write_table(logs.rows, incoming_logs)
+    points = scoring.scored_games(spark.read.parquet(incoming_logs), players)
+    incoming = warehouse.fill_dynasty_points(fantasy.rows, points)
+    table = f"{run}/fantasy_logs"
+    warehouse.write_table(stored, table, ["season"])
+    warehouse.replace_by_scope(spark, table, stored, incoming, fantasy.scope, ["pid", "season"],
+                               f"{run}/stage")
+    return warehouse.read_table_as(spark, table, stored)
+
+
 def replace_player_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Load split rows of fetched splits pages into one split table; returns it."""
     conformed = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"))

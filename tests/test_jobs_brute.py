@@ -196,9 +196,10 @@ def test_replace_player_splits_without_stored_table(spark, request, which):
 @pytest.mark.parametrize("job, extract_job, layout", [
     ("adv_rush_rec_conform", "adv_rush_rec_extract", "ADV_RUSH_REC_COLUMNS"),
     ("adv_passing_conform", "adv_passing_extract", "ADV_PASSING_COLUMNS"),
+    ("fantasy_conform", "fantasy_extract", "FANTASY_COLUMNS"),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_advanced_conform(spark, request, which, job, extract_job, layout):
+def test_stat_page_conform(spark, request, which, job, extract_job, layout):
     from gridiron import schemas
     columns = getattr(schemas, layout)
     folder = request.getfixturevalue(which)

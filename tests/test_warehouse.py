@@ -70,3 +70,18 @@ def test_replace_player_seasons_keeps_unscoped_rows(spark, odd):
     assert sorted((r for r in got if (r[0], r[3]) not in touched), key=repr) == sorted(outside, key=repr)
     assert sorted((r for r in got if (r[0], r[3]) in touched), key=repr) == sorted(
         (tuple(r) for r in conformed.rows.collect()), key=repr)
+
+
+def test_replace_player_fantasy_keeps_unscoped_rows(spark, odd):
+    from gridiron.schemas import FANTASY_COLUMNS
+    stored = spark.read.parquet(os.path.join(odd, "fantasy_logs.parquet")).select(*FANTASY_COLUMNS)
+    after = [tuple(r) for r in jobs.replace_player_fantasy(spark, odd).collect()]
+    conformed = ingest.conform_stat_pages(spark.read.parquet(os.path.join(odd, "raw_pages.parquet")),
+                                          spark.read.parquet(os.path.join(odd, "players.parquet")),
+                                          "fantasy", FANTASY_COLUMNS)
+    touched = {(r.pid, r.season) for r in conformed.scope.collect()}
+    outside = [tuple(r) for r in stored.collect() if (r.pid, r.season) not in touched]
+    assert sorted((r for r in after if (r[0], r[3]) not in touched), key=repr) == sorted(outside, key=repr)
+    inside = [r for r in after if (r[0], r[3]) in touched]
+    assert len(inside) == conformed.rows.count()
+    assert any(r[-1] is not None for r in inside)   # dynasty points filled where a game scored
