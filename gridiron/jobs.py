@@ -556,3 +556,12 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("queue").alias("source"), F.lit(None).cast("string").alias("url"),
         F.lit(None).cast("int").alias("row_pos"), F.col("reject_reason").alias("reason"), "msg_id"))
     return out.select("source", "url", "row_pos", "msg_id", "reason")
+
+
+def page_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per source, reason and season (from the page url; NULL for
+    messages and profiles), to watch extraction health over time."""
+    rejects = page_rejects(spark, folder)
+    season = F.regexp_extract(F.col("url"), r"/(?:gamelog|fantasy|splits|years)/([0-9]{4})/", 1)
+    return (rejects.groupBy("source", "reason", F.nullif(season, F.lit("")).try_cast("int").alias("season"))
+            .agg(F.count(F.lit(1)).alias("rejected")))

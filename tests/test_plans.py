@@ -20,10 +20,12 @@ READ_ONLY_JOBS = [
     "fantasy_extract", "splits_extract", "split_family_fill", "route_tables", "profile_extract",
     "team_name_to_code", "season_links", "season_scope", "roster_extract", "roster_head",
     "roster_team_position", "resolve_multi_team", "resolve_player_ids", "match_profiles",
-    "conform_schema", "page_rejects",
+    "conform_schema", "page_rejects", "page_reject_counts", "adv_rush_rec_conform",
+    "adv_passing_conform", "fantasy_conform",
 ]
 PARSES_PROFILES = {"adv_passing_extract", "profile_extract", "team_name_to_code", "season_links",
-                   "season_scope", "resolve_multi_team", "match_profiles", "page_rejects"}
+                   "season_scope", "resolve_multi_team", "match_profiles", "page_rejects",
+                   "page_reject_counts", "adv_passing_conform"}
 
 
 def plan_of(df) -> str:
