@@ -517,9 +517,15 @@ def ingest_player_pages(spark: SparkSession, folder: str, as_of: str = "2024-10-
     return _warehouse_summary(spark, f"{root}/warehouse")
 
 
-def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
+def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-15",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming ingest: drain the queue batch by batch into the warehouse,
-    acknowledging each batch only after its writes; returns rows per table."""
+    acknowledging each batch only after its writes; returns rows per table.
+
+    ``max_files_per_trigger`` bounds each micro-batch to that many queue files,
+    so a large backlog is worked off in batches of bounded size; each batch is
+    replay-safe, so a restart from the checkpoint repeats at most the batch in
+    flight and loses none."""
     root = run_folder(spark, "stream-ingest")
     _warehouse_from_stored(spark, folder, f"{root}/warehouse")
     raw_pages = _t(spark, folder, "raw_pages")
@@ -529,7 +535,7 @@ def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-1
         ingest.ingest_batch(spark, items, raw_pages, f"{root}/warehouse",
                             f"{root}/stage/{batch_id}", current)
 
-    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet")
+    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet", max_files_per_trigger)
     stream_queue.consume(stream, handle, f"{root}/checkpoint")
     return _warehouse_summary(spark, f"{root}/warehouse")
 

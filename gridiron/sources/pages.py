@@ -15,6 +15,7 @@ compact rows serves all of them.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,10 +104,12 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     but only when the scan yields fewer splits than slots (a small input in a
     few files). A large input already has many splits and is left as read, so
     its html is never shuffled."""
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
-    return pages
+    try:
+        slots = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return pages  # a Spark Connect session exposes no split count; read as is
+    return pages.repartition(slots) if splits < slots else pages
 
 
 def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, int]],
