@@ -8,9 +8,9 @@ by their ``data-stat`` names.
 
 Every fetch is cut into rows where it is read, so the html never crosses a
 shuffle: only compact rows do. The latest fetch of each url is then chosen by
-a window partitioned by url, and the extractors' per-page windows (last row
-per game, split families) are partitioned by url too, so one exchange of
-compact rows serves all of them.
+a partial aggregation keyed by url, and the extractors' per-page windows
+(last row per game, split families) are partitioned by url too, so one
+exchange of compact rows serves all of them.
 """
 
 from __future__ import annotations
@@ -116,25 +116,25 @@ def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, i
                       site: str = SITE) -> DataFrame:
     """Body rows of the given tables on the latest fetch of every page of ``kind``.
 
-    Each fetch is cut into rows map-side, tagged with its version
-    ``(fetched_at, xxhash64(html))``; a fetch without rows still leaves one
-    empty marker row, so a newer empty page hides an older full one. A
-    window partitioned by url keeps the rows of the latest version (equal
-    times go to the larger hash). Columns as ``table_rows``, header rows
-    included and flagged.
+    Each fetch is cut, where it is read, into one array of compact rows and
+    tagged with its version ``(fetched_at, xxhash64(html))``. The latest
+    version per url is chosen by ``max_by`` in a partial aggregation, so a url
+    fetched very many times contributes one candidate per task to the
+    shuffle, and html is never shuffled. A newer fetch without rows hides an
+    older full one. The result is hash-partitioned by url, which the per-page
+    windows downstream reuse. Columns as ``table_rows``, header rows included
+    and flagged.
     """
     raw_pages.sparkSession.conf.set(*MAP_KEY_POLICY)
     arrays = [row_array(t, p) for t, p in tables]
     all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    compact = F.transform(all_rows, lambda r: F.struct(
+        r["table_pos"].alias("table_pos"), r["row_pos"].alias("row_pos"), *_row_columns(r["row"])))
     fetches = (spread_for_parsing(raw_pages.filter(kind_filter(F.col("url"), kind, site)))
                .select("url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
-                       F.explode_outer(all_rows).alias("_r")))
-    rows = fetches.select("url", "_version", F.col("_r.table_pos").alias("table_pos"),
-                          F.col("_r.row_pos").alias("row_pos"), *_row_columns(F.col("_r.row")))
-    newest = F.max("_version").over(Window.partitionBy("url"))
-    return (rows.withColumn("_newest", newest)
-            .filter((F.col("_version") == F.col("_newest")) & F.col("row_pos").isNotNull())
-            .drop("_version", "_newest"))
+                       compact.alias("_rows")))
+    latest = fetches.groupBy("url").agg(F.max_by("_rows", "_version").alias("_rows"))
+    return latest.select("url", F.explode("_rows").alias("_r")).select("url", "_r.*")
 
 
 def player_url_of(url: Column) -> Column:
