@@ -56,9 +56,8 @@ def game_report(game_logs: DataFrame, groups) -> DataFrame:
         bad.append(F.when(count_is_bad(source), F.lit(source)))
     out.append(_pct_value(F.col("off_pct")).alias("snap_pct"))
     bad.append(F.when(_pct_bad(F.col("off_pct")), F.lit("off_pct")))
-    bad_arr = F.filter(F.array(*bad), lambda x: x.isNotNull())
-    out.append(F.when(F.size(bad_arr) > 0,
-                      F.concat(F.lit("non-numeric stat: "), F.array_join(bad_arr, ",")))
+    bad_text = F.concat_ws(",", *bad)  # NULLs skipped: '' when every used cell reads
+    out.append(F.when(bad_text != "", F.concat(F.lit("non-numeric stat: "), bad_text))
                .alias("reject_reason"))
     return eligible.select(*out)
 

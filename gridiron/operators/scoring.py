@@ -85,7 +85,7 @@ def _lit(d: Decimal) -> Column:
 def compile_rules(rules: ScoringRules, value: Callable[[str], Column],
                   bad: Callable[[str], Column] | None = None,
                   position: Column | None = None) -> tuple[dict[str, Column], Column]:
-    """Per-category point expressions and an array of the unreadable used columns.
+    """Per-category point expressions and the comma-joined unreadable used columns.
 
     ``value(stat)`` gives a stat as a decimal with absent read as 0; ``bad(stat)``
     is true where a used cell cannot be read. A closed gate scores 0 and uses
@@ -115,9 +115,10 @@ def compile_rules(rules: ScoringRules, value: Callable[[str], Column],
         if bad is not None:
             for stat, _ in cat.weights:
                 bad_names.append(F.when(gate_open & bad(stat), F.lit(stat)))
-    bad_array = F.filter(F.array(*bad_names), lambda x: x.isNotNull()) if bad_names \
-        else F.array().cast("array<string>")
-    return points, bad_array
+    # concat_ws skips NULLs, so this is the comma-joined list of unreadable used
+    # cells ('' when there is none), computed without a higher-order function.
+    bad_text = F.concat_ws(",", *bad_names) if bad_names else F.lit("")
+    return points, bad_text
 
 
 def _text_value(stat: str) -> Column:
@@ -153,7 +154,7 @@ def score_game_logs(game_logs: DataFrame, players: DataFrame | None,
         int_or_null("week_num").alias("week_num"),
         *[points[c.name].alias(f"{c.name}_pts") for c in rules.categories],
         total.cast(POINTS_TYPE).alias("points"),
-        F.when(F.size(bad) > 0, F.concat(F.lit("non-numeric stat: "), F.array_join(bad, ",")))
+        F.when(bad != "", F.concat(F.lit("non-numeric stat: "), bad))
         .alias("reject_reason"),
     )
 
