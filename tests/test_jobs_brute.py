@@ -193,16 +193,9 @@ def test_replace_player_splits_without_stored_table(spark, request, which):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-@pytest.mark.parametrize("job, extract_job, layout", [
-    ("adv_rush_rec_conform", "adv_rush_rec_extract", "ADV_RUSH_REC_COLUMNS"),
-    ("adv_passing_conform", "adv_passing_extract", "ADV_PASSING_COLUMNS"),
-    ("fantasy_conform", "fantasy_extract", "FANTASY_COLUMNS"),
-])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_stat_page_conform(spark, request, which, job, extract_job, layout):
+def _check_conform(spark, folder, job, extract_job, layout):
     from gridiron import schemas
     columns = getattr(schemas, layout)
-    folder = request.getfixturevalue(which)
     owners = _single_holders(spark, folder)
     want = []
     for r in getattr(jobs, extract_job)(spark, folder).collect():
@@ -210,6 +203,23 @@ def test_stat_page_conform(spark, request, which, job, extract_job, layout):
         if p is not None:
             ident = {"pid": p.pid, "fn": p.fn, "ln": p.ln, "season": str(r.season)}
             want.append(tuple(ident[c] if c in ident else r.cells.get(c) for c in columns))
-    got = [tuple(r) for r in getattr(jobs, job)(spark, folder).collect()]
-    assert [f.name for f in getattr(jobs, job)(spark, folder).schema.fields] == columns
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    result = getattr(jobs, job)(spark, folder)
+    assert [f.name for f in result.schema.fields] == columns
+    assert sorted((tuple(r) for r in result.collect()), key=repr) == sorted(want, key=repr)
+    return len(want)
+
+
+@pytest.mark.parametrize("job, extract_job, layout", [
+    ("adv_rush_rec_conform", "adv_rush_rec_extract", "ADV_RUSH_REC_COLUMNS"),
+    ("adv_passing_conform", "adv_passing_extract", "ADV_PASSING_COLUMNS"),
+    ("fantasy_conform", "fantasy_extract", "FANTASY_COLUMNS"),
+])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stat_page_conform(spark, request, which, job, extract_job, layout):
+    _check_conform(spark, request.getfixturevalue(which), job, extract_job, layout)
+
+
+def test_adv_passing_conform_where_quarterbacks_are_known(spark, sf01):
+    # at the smaller scales every quarterback page belongs to an unknown or shared url
+    assert _check_conform(spark, sf01, "adv_passing_conform", "adv_passing_extract",
+                          "ADV_PASSING_COLUMNS") > 0
