@@ -85,3 +85,18 @@ def test_replace_player_fantasy_keeps_unscoped_rows(spark, odd):
     inside = [r for r in after if (r[0], r[3]) in touched]
     assert len(inside) == conformed.rows.count()
     assert any(r[-1] is not None for r in inside)   # dynasty points filled where a game scored
+
+
+def test_split_reload_keeps_unseen_families(spark, tmp_path):
+    # Split rows made up for the test.
+    ddl = "pid string, season string, split_family string, split_value string, g string"
+    stored = spark.createDataFrame([("p", "2020", "Place", "Home", "1"), ("p", "2020", "Place", "Road", "2"),
+                                    ("p", "2020", "Down", "1st", "3"), ("q", "2020", "Place", "Home", "4")], ddl)
+    incoming = spark.createDataFrame([("p", "2020", "Place", "Home", "9")], ddl)
+    path = str(tmp_path / "splits")
+    warehouse.write_table(stored, path, ["season"])
+    warehouse.replace_by_scope(spark, path, stored, incoming, incoming.select("pid", "season", "split_family"),
+                               ["pid", "season", "split_family"], str(tmp_path / "stage"))
+    assert table_rows(spark, path, stored) == sorted([
+        ("p", "2020", "Place", "Home", "9"), ("p", "2020", "Down", "1st", "3"),
+        ("q", "2020", "Place", "Home", "4")])
