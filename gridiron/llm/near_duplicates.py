@@ -7,10 +7,12 @@ fall any more. Signatures are cut into bands; documents that share a band are
 candidates, and a link needs the full sets to be similar enough. Groups are the
 connected components of the links.
 
-A band shared by many documents never turns into all their pairs. In each round its
-members are compared with a few leaders, which then leave the band, and only
-members that aren't grouped together yet stay for the next one. So every pair that
-shares a band is either compared or already known to be connected.
+A band shared by many documents never turns into all their pairs. Its members are
+compared with the first of them. Where that doesn't connect them all, the members
+left are dealt anew by their rarest shingles: of two similar sets, these parts must
+meet, while documents that only share a common passage part ways. There, members
+are compared with a few leaders at a time, which then leave, until all that still
+meet are connected. So every similar pair is either compared or known to be connected.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.llm.components import connected_components
@@ -34,8 +36,8 @@ BANDS, BAND_SLOTS = 28, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Estimates this far below the wanted similarity (five deviations) need no full comparison.
 ESTIMATE_SLACK = 20
-#: Members of a band that the others are compared with in one round.
-LEADERS = 8
+#: Documents that the others that share a rare shingle are compared with in one round.
+LEADERS = 32
 
 SLICE_BYTES = 4 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -164,32 +166,68 @@ def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
     return beside(near, sets, "shingles").mapInArrow(linked, "a long, b long")
 
 
-def linked_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def by_rare_shingles(ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(key, doc_id) for each document's rarest shingles: enough of them that two sets
+    that are similar enough have one in common."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
+                own = np.frombuffer(shingles, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), doc_id)), pa.array(own), pa.array(np.full(len(own), len(own)))],
+                    ["doc_id", "key", "n"])
+
+    held = sets.join(ids, "doc_id", "left_semi").mapInArrow(spread, "doc_id long, key long, n long")
+    common = held.groupBy("key").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    rarest = Window.partitionBy("doc_id").orderBy("n_docs", "key")
+    # Shingles of one document come first in the order; they meet nothing and only take up places.
+    single = F.col("n") - F.count("*").over(Window.partitionBy("doc_id"))
+    return held.join(common, "key").withColumn("place", F.row_number().over(rarest) + single).where(
+        F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("key", "doc_id")
+
+
+def linked_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of all similar pairs that share a band (key, doc_id)."""
-    links = checked = groups = None
-    leaders = 1
     members = members.withColumn("component", F.col("doc_id"))
+    groups = checked = None
+    leaders = 1
     while True:
-        slots = [F.min(F.when(F.pmod(F.hash("doc_id"), F.lit(leaders)) == k, F.col("doc_id"))) for k in range(leaders)]
-        leading = stored(members.groupBy("key").agg(F.array_compact(F.array(*slots)).alias("leaders")), "band-leaders")
+        # Leaders come from outside a key's largest component: once these have left, it is done.
+        by_component = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+        largest = by_component.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"))
+        outside = members.join(largest, "key").where(F.col("component") != F.col("largest.component"))
+        slots = [F.min(F.when(F.pmod(F.hash("doc_id"), F.lit(leaders)) == k, F.struct("doc_id", "component")))
+                 for k in range(leaders)]
+        leading = stored(outside.groupBy("key").agg(F.array_compact(F.array(*slots)).alias("leaders")), "leaders")
         led = members.join(leading, "key")
-        pairs = led.select("doc_id", F.explode("leaders").alias("leader")).where("doc_id != leader").select(
-            F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        found = stored(similar(pairs, nodes, sets, percent), "links")
+        pairs = led.select("doc_id", "component", F.explode("leaders").alias("leader")).where(
+            "component != leader.component").select(
+            F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+        pairs = stored(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "candidates")
         checked = pairs if checked is None else checked.unionAll(pairs)
-        links = found if links is None else links.unionAll(found)
-        groups = connected_components(links)
-        rest = led.where(~F.array_contains("leaders", F.col("doc_id"))).select("key", "doc_id").join(
+        found = stored(similar(pairs, nodes, sets, percent), "links")
+        if groups is None:
+            groups = connected_components(found)
+        elif not found.isEmpty():
+            groups = connected_components(found.unionAll(groups.where("node != component")))
+        rest = led.where(~F.array_contains("leaders.doc_id", F.col("doc_id"))).select("key", "doc_id").join(
             groups, F.col("doc_id") == F.col("node"), "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        mixed_bands = rest.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        members = stored(rest.join(mixed_bands.select("key"), "key", "left_semi"), "band-members")
-        if not members.limit(1).count():
+        members = several_components(rest)
+        if leaders == 1:
+            left = stored(members.select("doc_id", "component").distinct(), "unconnected")
+            members = several_components(by_rare_shingles(left, sets, percent).join(left, "doc_id"))
+            leaders = LEADERS
+        members = stored(members, "unconnected")
+        if members.isEmpty():
             return groups
-        leaders = LEADERS
+
+
+def several_components(members: DataFrame) -> DataFrame:
+    """The members of keys that hold more than one component."""
+    mixed_keys = members.groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    return members.join(mixed_keys, "key", "left_semi")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
