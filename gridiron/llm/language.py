@@ -68,7 +68,7 @@ def fit(texts: list[bytes], labels: list[str]) -> Model:
     languages = sorted(set(labels))
     code = codewords(len(languages))
     if not languages:
-        return Model([], code, code, np.zeros((BUCKETS, code.shape[1]), np.float32))
+        return Model([], code, code, np.zeros((BUCKETS, 1), np.float32))
     number = np.array([languages.index(label) for label in labels])
     counts = np.zeros((len(languages), BUCKETS))
     for k, text in zip(number, texts, strict=True):

@@ -37,7 +37,10 @@ SLOTS = BANDS * BAND_SLOTS
 #: Estimates this far below the wanted similarity (five deviations) need no full comparison.
 ESTIMATE_SLACK = 20
 #: Documents that the others that share a rare shingle are compared with in one round.
-LEADERS = 32
+LEADERS = 8
+
+#: Pairs of ids that may be sent to every task: 16 bytes each.
+SENT_PAIRS = 200_000
 
 SLICE_BYTES = 4 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -136,10 +139,15 @@ def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def beside(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
-    """Pairs (a, b) with the named values of both documents."""
-    for side in ("a", "b"):
-        pairs = pairs.join(values.select(F.col("doc_id").alias(side), *(F.col(n).alias(f"{n}_{side}") for n in names)), side)
-    return pairs
+    """Pairs (a, b) with the named values of both documents.
+
+    Few pairs are sent to the values, so that only what they need is moved.
+    """
+    pairs = stored(pairs, "pairs")
+    sent = F.broadcast(pairs) if pairs.count() <= SENT_PAIRS else pairs
+    of_a, of_b = (values.select(F.col("doc_id").alias(side), *(F.col(n).alias(f"{n}_{side}") for n in names)).join(
+        sent, side) for side in ("a", "b"))
+    return of_a.join(of_b, ["a", "b"])
 
 
 def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
