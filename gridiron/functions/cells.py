@@ -33,27 +33,21 @@ def is_zero_text(c: Column | str) -> Column:
 
 
 def count_is_bad(c: Column | str) -> Column:
-    """True where a present cell is neither zero text nor a signed integer."""
+    """True where a present cell is neither zero text nor a signed integer that fits an int."""
     c = col_of(c)
-    return (c.isNotNull() & ~is_zero_text(c) & ~F.trim(c).rlike(INT_TEXT)).cast("boolean")
+    return c.isNotNull() & ~is_zero_text(c) & count_value(c).isNull()
 
 
 def count_value(c: Column | str) -> Column:
-    """Count as a whole decimal: NULL when absent, 0 for zero text, NULL when unreadable."""
+    """Count as a whole decimal: NULL when absent, 0 for zero text, NULL when unreadable or beyond an int."""
     c = col_of(c)
     trimmed = F.regexp_replace(F.trim(c), r"^\+", "")
     return (F.when(c.isNull(), F.lit(None).cast("decimal(20,0)"))
             .when(is_zero_text(c), F.lit(0).cast("decimal(20,0)"))
-            .when(F.trim(c).rlike(INT_TEXT), trimmed.try_cast("decimal(20,0)"))
+            .when(F.trim(c).rlike(INT_TEXT), trimmed.try_cast("int").cast("decimal(20,0)"))
             .otherwise(F.lit(None).cast("decimal(20,0)")))
 
 
-def count_or_zero(c: Column | str) -> Column:
-    """Count with absent cells read as 0 (unreadable cells stay NULL)."""
-    c = col_of(c)
-    return F.when(c.isNull(), F.lit(0).cast("decimal(20,0)")).otherwise(count_value(c))
-
-
 def typed_int(c: Column | str) -> Column:
     """Integer from text: lone quote is 0, trailing % removed, blank or junk is NULL."""
     c = col_of(c)

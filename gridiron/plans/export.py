@@ -25,6 +25,7 @@ def write_sheets_csv(sheet: DataFrame, path: str) -> None:
                        "scores", "season", "pos")
     (out.write.mode("overwrite").partitionBy("season", "pos")
      .option("header", True).option("nullValue", NULL_TEXT).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

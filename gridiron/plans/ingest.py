@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.dates import season_of_text
 from gridiron.operators import extract
-from gridiron.operators.conform import conform_cells
+from gridiron.operators.conform import clean_cell_map, conform_cells
 from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, GAMELOG_COLUMNS,
                               SPLIT_TABLE_COLUMNS)
 from gridiron.sources.pages import SITE, kind_filter, player_url_of
@@ -144,44 +144,41 @@ def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage
     item_pages = raw_pages.join(latest.select("url"), "url", "left_semi")
     parsed = _staged(spark, profiles.parsed_profiles(item_pages, site), f"{stage}/profiles")
     prof, prof_rejects = profiles.profile_extract(parsed)
-    item_urls = latest.select(F.col("url").alias("player_url"), "pid", "fn", "ln", "age", "full_scrape")
     incoming_players = (latest.join(prof.select("url", "pos", team_code_of_name("team_name").alias("team")),
                                     "url", "inner")
                         .select(*PLAYER_COLUMNS))
     links = profiles.season_links(parsed, site)
-    scoped = _staged(spark, identity.season_scope(latest.select("url", "full_scrape"), links,
-                                                  current_season), f"{stage}/links")
-    wanted = scoped.select("url", "kind")
-    pages = _staged(spark, raw_pages.join(wanted.select("url"), "url", "left_semi"),
+    scoped = _staged(spark, identity.season_scope(latest, links, current_season,
+                                                  carry=("pid", "fn", "ln")), f"{stage}/links")
+    pages = _staged(spark, raw_pages.join(scoped.select("url"), "url", "left_semi"),
                     f"{stage}/pages")
-    owners = item_urls.select("player_url", "pid", "fn", "ln")
 
-    def owned(rows: DataFrame) -> DataFrame:
-        return rows.join(owners, "player_url", "inner")
+    def owned(rows: DataFrame, kind: str) -> DataFrame:
+        """The rows of the seasons that each item asks for, beside the item's player."""
+        owners = scoped.filter(F.col("kind") == kind).select("player_url", "season", "pid", "fn", "ln")
+        return rows.join(owners, ["player_url", "season"], "inner")
 
     def scope_of(kind: str) -> DataFrame:
-        fetched = pages.select("url").distinct().join(wanted.filter(F.col("kind") == kind), "url", "inner")
-        return (fetched.select(player_url_of(F.col("url")).alias("player_url"),
-                               season_of_text("url").cast("string").alias("season"))
-                .join(owners, "player_url", "inner").select("pid", "season").distinct())
+        return (scoped.filter(F.col("kind") == kind).join(pages.select("url"), "url", "left_semi")
+                .select("pid", season_of_text("url").cast("string").alias("season")).distinct())
 
     gl = extract.extract_stat_table(pages, "gamelog", site)
-    game_logs = _staged(spark, conform_cells(owned(gl.rows).withColumn(
-        "season", F.col("season").cast("string")), GAMELOG_COLUMNS), f"{stage}/game_log_rows")
+    game_logs = _staged(spark, conform_cells(owned(gl.rows, "gamelog").withColumn(
+        "cells", clean_cell_map()), GAMELOG_COLUMNS), f"{stage}/game_log_rows")
     fa = extract.extract_stat_table(pages, "fantasy", site)
-    fantasy = _staged(spark, conform_cells(owned(fa.rows).withColumn(
+    fantasy = _staged(spark, conform_cells(owned(fa.rows, "fantasy").withColumn(
         "season", F.col("season").cast("string")), FANTASY_COLUMNS), f"{stage}/fantasy_rows")
     points = scoring.scored_games(game_logs, incoming_players)
     fantasy = warehouse.fill_dynasty_points(fantasy, points)
     adv = extract.extract_stat_table(pages, "adv_rush_rec", site)
-    adv_rows = conform_cells(owned(adv.rows).withColumn("season", F.col("season").cast("string")),
+    adv_rows = conform_cells(owned(adv.rows, "advanced").withColumn("season", F.col("season").cast("string")),
                              ADV_RUSH_REC_COLUMNS)
     qb = extract.quarterback_only(extract.extract_stat_table(pages, "adv_passing", site), prof)
-    qb_rows = conform_cells(owned(qb.rows).withColumn("season", F.col("season").cast("string")),
+    qb_rows = conform_cells(owned(qb.rows, "advanced").withColumn("season", F.col("season").cast("string")),
                             ADV_PASSING_COLUMNS)
     sp = extract.extract_splits(pages, site)
     split_rows = conform_cells(
-        owned(extract.route_tables(sp.rows)).withColumn("season", F.col("season").cast("string")),
+        owned(extract.route_tables(sp.rows), "splits").withColumn("season", F.col("season").cast("string")),
         SPLIT_TABLE_COLUMNS, identity=("pid", "fn", "ln", "season", "split_family", "table_name"))
 
     targets = {

@@ -15,7 +15,6 @@ exchange of compact rows serves all of them.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,53 +66,22 @@ def cell_map(row: Column) -> Column:
     """Map from each cell's ``data-stat`` name to its text; a repeated name keeps its last cell.
 
     Built with ``map_from_arrays`` under the ``LAST_WIN`` key policy (set by
-    ``table_rows`` on the session), a single linear pass per row.
+    ``latest_table_rows`` on the session), a single linear pass per row.
     """
     names = F.regexp_extract_all(row, F.lit(CELL_RE), 1)
     values = F.regexp_extract_all(row, F.lit(CELL_RE), 2)
     return F.map_from_arrays(names, F.transform(values, cell_text))
 
 
-def _row_columns(row: Column) -> list[Column]:
-    return [
-        row.rlike(HEADER_ROW_RE).alias("is_header"),
-        cell_map(row).alias("cells"),
-        F.regexp_extract_all(row, F.lit(ANY_CELL_RE), 0).alias("raw_cells"),
-    ]
-
-
-def table_rows(pages: DataFrame, tables: list[tuple[str, int]], keep: list[str] | None = None) -> DataFrame:
-    """Explode the body rows of the given ``(table_id, table_pos)`` tables of each page.
-
-    Returns ``keep`` columns (default ``url``), ``table_pos``, ``row_pos``,
-    ``is_header``, ``cells`` and ``raw_cells``. The tables of one page are cut
-    out in a single pass and the html is dropped before the explode.
-    """
-    keep = keep or ["url"]
-    pages.sparkSession.conf.set(*MAP_KEY_POLICY)
-    arrays = [row_array(t, p) for t, p in tables]
-    all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-    exploded = (pages.select(*keep, all_rows.alias("_rows"))
-                .select(*keep, F.explode("_rows").alias("_r")))
-    return exploded.select(*keep, F.col("_r.table_pos").alias("table_pos"),
-                           F.col("_r.row_pos").alias("row_pos"), *_row_columns(F.col("_r.row")))
-
-
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread fetched pages over the session's task slots before a CPU-heavy parse,
-    but only when the scan yields fewer splits than slots (a small input in a
-    few files). A large input already has many splits and is left as read, so
-    its html is never shuffled."""
-    try:
-        slots = pages.sparkSession.sparkContext.defaultParallelism
-        splits = pages.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return pages  # a Spark Connect session exposes no split count; read as is
-    return pages.repartition(slots) if splits < slots else pages
+def _row_columns(row: Column, with_markup: bool) -> list[Column]:
+    columns = [row.rlike(HEADER_ROW_RE).alias("is_header"), cell_map(row).alias("cells")]
+    if with_markup:
+        columns.append(F.regexp_extract_all(row, F.lit(ANY_CELL_RE), 0).alias("raw_cells"))
+    return columns
 
 
 def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, int]],
-                      site: str = SITE) -> DataFrame:
+                      site: str = SITE, with_markup: bool = False) -> DataFrame:
     """Body rows of the given tables on the latest fetch of every page of ``kind``.
 
     Each fetch is cut, where it is read, into one array of compact rows and
@@ -122,15 +90,16 @@ def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, i
     fetched very many times contributes one candidate per task to the
     shuffle, and html is never shuffled. A newer fetch without rows hides an
     older full one. The result is hash-partitioned by url, which the per-page
-    windows downstream reuse. Columns as ``table_rows``, header rows included
-    and flagged.
+    windows downstream reuse. Columns are ``url``, ``table_pos``, ``row_pos``,
+    ``is_header`` (header rows are included) and ``cells``; ``with_markup`` adds
+    each cell's markup as ``raw_cells``, for tables read by cell position.
     """
     raw_pages.sparkSession.conf.set(*MAP_KEY_POLICY)
     arrays = [row_array(t, p) for t, p in tables]
     all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     compact = F.transform(all_rows, lambda r: F.struct(
-        r["table_pos"].alias("table_pos"), r["row_pos"].alias("row_pos"), *_row_columns(r["row"])))
-    fetches = (spread_for_parsing(raw_pages.filter(kind_filter(F.col("url"), kind, site)))
+        r["table_pos"].alias("table_pos"), r["row_pos"].alias("row_pos"), *_row_columns(r["row"], with_markup)))
+    fetches = (raw_pages.filter(kind_filter(F.col("url"), kind, site))
                .select("url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
                        compact.alias("_rows")))
     latest = fetches.groupBy("url").agg(F.max_by("_rows", "_version").alias("_rows"))

@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gridiron.functions.teams import team_code_of_name
-from gridiron.sources.pages import SITE, kind_filter, spread_for_parsing
+from gridiron.sources.pages import SITE, kind_filter
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
@@ -188,7 +188,7 @@ def parsed_profiles(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
     aggregated map-side, so a url fetched very often sends one candidate per
     task, never its pages.
     """
-    fetches = spread_for_parsing(raw_pages.filter(kind_filter(F.col("url"), "profile", site))).select(
+    fetches = raw_pages.filter(kind_filter(F.col("url"), "profile", site)).select(
         "url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
         _parse_profiles("html").alias("p"))
     latest = fetches.groupBy("url").agg(F.max_by("p", "_version").alias("p"))
