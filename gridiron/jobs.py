@@ -96,6 +96,20 @@ def position_season_sheet(spark: SparkSession, folder: str) -> DataFrame:
                                             _t(spark, folder, "players"))
 
 
+def player_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, starts, main stat totals and dynasty points per player and season."""
+    players = _t(spark, folder, "players")
+    scored = scoring.scored_games(_t(spark, folder, "game_logs"), players,
+                                  carry=("status", "gs", *aggregates.SUMMED_STATS))
+    return aggregates.player_season_summary(scored, players)
+
+
+def ranked_player_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranked player beside the stored player and the season's dynasty points."""
+    return rank_sheets.ranked_player_scores(_t(spark, folder, "rank_sheets"), _t(spark, folder, "players"),
+                                            season_points(spark, folder))
+
+
 def gamelog_fantasy_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored game-log row with its game's fantasy columns and the player's current team."""
     return reports.gamelog_fantasy_join(_t(spark, folder, "game_logs"), _t(spark, folder, "fantasy_logs"),
@@ -124,6 +138,11 @@ def flex_game_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.flex_game_report(_t(spark, folder, "game_logs"))
 
 
+def stat_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored stat cell for which scoring or a game report leaves its row out."""
+    return reports.stat_rejects(_t(spark, folder, "game_logs"))
+
+
 def attach_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Box-score lines with the player's id and names in front."""
     box = _t(spark, folder, "box_scores")
@@ -325,6 +344,12 @@ def season_scope(spark: SparkSession, folder: str, as_of: str = "2024-10-15") ->
     return identity.season_scope(items, season_links(spark, folder), current)
 
 
+def pages_to_fetch(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
+    """Pages that queued work items need but that were never fetched or came back unusable."""
+    return identity.pages_to_fetch(work_items_decode(spark, folder), season_scope(spark, folder, as_of),
+                                   _t(spark, folder, "raw_pages"))
+
+
 # ---------------------------------------------------------------- warehouse writes
 
 def _season_of_as_of(as_of: str) -> int:
@@ -417,6 +442,23 @@ def upsert_players(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/players").select(*PLAYER_COLUMNS)
 
 
+def merge_player_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Give players stored under several ids one id, and their stat rows with them.
+
+    Writes ``players``, ``game_logs`` and ``fantasy_logs`` as they are afterwards into
+    the new folder ``target`` and returns what became of each id.
+    """
+    players, game_logs, fantasy_logs = (_t(spark, folder, n) for n in ("players", "game_logs", "fantasy_logs"))
+    target = target or run_folder(spark, "merged-players")
+    identity.kept_player_ids(players, game_logs, fantasy_logs).write.parquet(f"{target}/player_ids")
+    ids = spark.read.parquet(f"{target}/player_ids")
+    players.join(ids.filter("pid != kept_pid"), "pid", "left_anti").select(*players.columns).write.parquet(
+        f"{target}/players.parquet")
+    for name, rows in (("game_logs", game_logs), ("fantasy_logs", fantasy_logs)):
+        identity.with_kept_ids(rows, ids).write.parquet(f"{target}/{name}.parquet")
+    return ids
+
+
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load players, game logs and fantasy rows into a warehouse; count what it holds."""
     tables = {name: _t(spark, folder, name) for name in ("players", "game_logs", "fantasy_logs")}

@@ -2,8 +2,8 @@
 
 All of them are hash aggregations with map-side partial aggregation, so a
 player holding a large share of the rows is pre-combined in every task before
-the shuffle; none collects an unbounded group into one task except the
-per-season score list, whose size is one player's games in one season.
+the shuffle. A season's score list gathers each distinct score once with its
+count, so rows repeated under one id don't make the gathered group grow.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.functions.cells import INT_TEXT
 from gridiron.schemas import POINTS_TYPE
 
 WEEKS = 16
@@ -58,13 +59,15 @@ def position_season_sheet(game_points: DataFrame, players: DataFrame) -> DataFra
     Games are ordered by week (missing weeks last), then game number, then
     points; there is no gap filling.
     """
-    per_season = (game_points.groupBy("pid", "season")
-                  .agg(F.sum("points").cast(POINTS_TYPE).alias("total"),
+    per_score = (game_points.groupBy("pid", "season", "week_num", "game_num", "points")
+                 .agg(F.count(F.lit(1)).cast("int").alias("times")))
+    per_season = (per_score.groupBy("pid", "season")
+                  .agg(F.sum(F.col("points") * F.col("times")).cast(POINTS_TYPE).alias("total"),
                        F.sort_array(F.collect_list(F.struct(
                            F.col("week_num").isNull().alias("no_week"),
-                           F.col("week_num"), F.col("game_num"), F.col("points")))).alias("games")))
-    scores = F.array_join(
-        F.transform("games", lambda g: g["points"].cast(POINTS_TYPE).cast("string")), ",")
+                           F.col("week_num"), F.col("game_num"), F.col("points"), F.col("times")))).alias("games")))
+    scores = F.array_join(F.flatten(F.transform("games", lambda g: F.array_repeat(
+        g["points"].cast(POINTS_TYPE).cast("string"), g["times"]))), ",")
     dim = players.select("pid", "pos", "ln", "fn", "team")
     return (per_season.join(dim, "pid", "inner")
             .select("pid", "season", "pos", "ln", "fn", "team", "total",
@@ -83,3 +86,29 @@ def lineup_total(lineups: DataFrame, line_points: DataFrame) -> DataFrame:
     return (picks.groupBy("lineup_id")
             .agg(F.count(F.lit(1)).alias("picks"),
                  F.coalesce(F.sum("game_points"), F.lit(0)).cast(POINTS_TYPE).alias("points")))
+
+
+SUMMED_STATS = ("pass_cmp", "pass_att", "pass_yds", "pass_td", "pass_int", "rush_att", "rush_yds",
+                "rush_td", "targets", "rec", "rec_yds", "rec_td")
+
+
+def player_season_summary(scored: DataFrame, players: DataFrame) -> DataFrame:
+    """Games, starts, stat totals and points per player and season.
+
+    ``scored`` holds scored games with the stored cells of ``SUMMED_STATS``,
+    ``status`` and ``gs`` beside them. Cells that aren't whole numbers add 0.
+    """
+    def total(stat: str) -> F.Column:
+        text = F.trim(stat)
+        number = F.when(text.rlike(INT_TEXT), F.regexp_replace(text, r"^\+", "").try_cast("bigint"))
+        return F.coalesce(F.sum(number), F.lit(0)).cast("bigint").alias(stat)
+
+    active = F.col("status").isNull() | (F.trim("status") == "")
+    sums = scored.groupBy("pid", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(active).alias("active_games"),
+        F.count_if(F.col("gs").eqNullSafe(F.lit("*"))).alias("starts"),
+        *[total(stat) for stat in SUMMED_STATS],
+        F.sum("points").cast(POINTS_TYPE).alias("points"))
+    return sums.join(players.select("pid", "fn", "ln", "pos"), "pid", "left").select(
+        "pid", "season", "fn", "ln", "pos", "games", "active_games", "starts", *SUMMED_STATS, "points")

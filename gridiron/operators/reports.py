@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.functions.cells import NUMBER_TEXT, count_is_bad, count_value, int_or_null, is_zero_text
+from gridiron.operators.scoring import DYNASTY, ScoringRules
 from gridiron.schemas import RATE_TYPE
 
 QB_GROUPS = (
@@ -35,12 +36,15 @@ def _pct_value(c: Column) -> Column:
             .otherwise(t.try_cast(RATE_TYPE)))
 
 
+def reportable() -> Column:
+    """True for rows with a team, a week and an age that reads as a number; reports skip the others."""
+    return F.coalesce((F.trim("team") != "") & (F.trim("week_num") != "")
+                      & F.trim("age").rlike(NUMBER_TEXT), F.lit(False))
+
+
 def game_report(game_logs: DataFrame, groups) -> DataFrame:
     """Report lines with a ``reject_reason`` column (NULL for reported rows)."""
-    eligible = game_logs.filter(
-        F.col("team").isNotNull() & (F.trim("team") != "")
-        & F.col("week_num").isNotNull() & (F.trim("week_num") != "")
-        & F.trim("age").rlike(NUMBER_TEXT))
+    eligible = game_logs.filter(reportable())
     out = [F.col("fn"), F.col("ln"), int_or_null("season").alias("season"), F.col("team"),
            int_or_null("week_num").alias("week"),
            F.trim("age").try_cast(RATE_TYPE).alias("age")]
@@ -72,6 +76,28 @@ def flex_game_report(game_logs: DataFrame) -> DataFrame:
     return rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def stat_rejects(game_logs: DataFrame, rules: ScoringRules = DYNASTY) -> DataFrame:
+    """Every stored cell for which scoring or a game report leaves its row out.
+
+    One row per distinct game-log row, job and cell: ``job, pid, season, game_num,
+    column_name, value, reason``. Only rows with such a cell are compared for
+    repeats, so the bulk of the table is never shuffled.
+    """
+    uses = [("dynasty_game_points", stat, F.col(cat.gate).isNotNull() if cat.gate else F.lit(True))
+            for cat in rules.categories for stat, _ in cat.weights]
+    for job, groups in (("qb_game_report", QB_GROUPS), ("flex_game_report", FLEX_GROUPS)):
+        uses += [(job, stat, reportable() & F.col(gate).isNotNull()) for gate, stats in groups for stat in stats]
+        uses += [(job, source, reportable()) for _, source in ALWAYS]
+        uses.append((job, "off_pct", reportable()))
+    faults = [F.when(used & (_pct_bad(F.col(name)) if name == "off_pct" else count_is_bad(name)), F.struct(
+        F.lit(job).alias("job"), F.lit(name).alias("column_name"), F.col(name).alias("value"),
+        F.lit("not a percentage" if name == "off_pct" else "not a whole number that fits an int").alias("reason")))
+        for job, name, used in uses]
+    rejected = game_logs.filter(F.coalesce(*faults).isNotNull()).dropDuplicates()
+    return rejected.select("pid", "season", "game_num", F.explode(F.array_compact(F.array(*faults))).alias("f")).select(
+        "f.job", "pid", "season", "game_num", "f.column_name", "f.value", "f.reason")
+
+
 FANTASY_PREFIX = "fantasy_"
 
 

@@ -129,16 +129,29 @@ def _text_bad(stat: str) -> Column:
     return count_is_bad(F.col(stat))
 
 
+def distinct_rows(game_logs: DataFrame, used: set[str]) -> DataFrame:
+    """The ``used`` columns of every distinct row.
+
+    Rows are told apart by a digest of all their columns, so that only the used
+    ones and the digest are shuffled.
+    """
+    digest = F.sha2(F.to_json(F.struct(*game_logs.columns), {"ignoreNullFields": "false"}), 256)
+    return game_logs.select(*sorted(used), digest.alias("_row")).dropDuplicates().drop("_row")
+
+
 def score_game_logs(game_logs: DataFrame, players: DataFrame | None,
-                    rules: ScoringRules = DYNASTY) -> DataFrame:
+                    rules: ScoringRules = DYNASTY, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score every distinct stored game-log row.
 
     Rows equal in all columns count once. Returns ``pid, season, game_num,
-    week_num``, one ``<category>_pts`` column per category, ``points`` and
+    week_num``, one ``<category>_pts`` column per category, ``points``,
     ``reject_reason`` (NULL for rows that scored; otherwise the unreadable
-    used cells). Position weights use the player's stored position.
+    used cells) and the stored columns named by ``carry``. Position weights use
+    the player's stored position.
     """
-    rows = game_logs.dropDuplicates()
+    stats = {stat for cat in rules.categories for stat, _ in cat.weights}
+    gates = {cat.gate for cat in rules.categories if cat.gate}
+    rows = distinct_rows(game_logs, {"pid", "season", "game_num", "week_num", *stats, *gates, *carry})
     position = None
     if rules.position_weights and players is not None:
         rows = rows.join(players.select("pid", F.col("pos").alias("_player_pos")), "pid", "left")
@@ -156,13 +169,14 @@ def score_game_logs(game_logs: DataFrame, players: DataFrame | None,
         total.cast(POINTS_TYPE).alias("points"),
         F.when(bad != "", F.concat(F.lit("non-numeric stat: "), bad))
         .alias("reject_reason"),
+        *carry,
     )
 
 
 def scored_games(game_logs: DataFrame, players: DataFrame,
-                 rules: ScoringRules = DYNASTY) -> DataFrame:
+                 rules: ScoringRules = DYNASTY, carry: tuple[str, ...] = ()) -> DataFrame:
     """Game points of the rows that scored (rejected rows left out)."""
-    return (score_game_logs(game_logs, players, rules)
+    return (score_game_logs(game_logs, players, rules, carry)
             .filter(F.col("reject_reason").isNull())
             .drop("reject_reason"))
 

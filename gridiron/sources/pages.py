@@ -52,6 +52,22 @@ def table_body(table_id: str) -> Column:
     return F.regexp_extract(F.col("html"), pattern, 1)
 
 
+#: The element that each kind of page is read from.
+READ_FROM = {"profile": "meta", "gamelog": "stats", "splits": "stats",
+             "advanced": "advanced_rushing_and_receiving", "fantasy": "player_fantasy"}
+
+
+def usable_pages(raw_pages: DataFrame) -> DataFrame:
+    """``url, element`` for each element of ``READ_FROM`` on the latest fetch of a page."""
+    found = F.array_compact(F.array(*[
+        F.when(F.col("html").rlike(r"""<\w[^>]*\sid\s*=\s*["']""" + element + r"""["']"""), F.lit(element))
+        for element in sorted(set(READ_FROM.values()))]))
+    fetches = raw_pages.select("url", found.alias("_found"), F.struct("fetched_at", F.xxhash64("html").alias("h"))
+                               .alias("_version"))
+    return (fetches.groupBy("url").agg(F.max_by("_found", "_version").alias("_found"))
+            .select("url", F.explode("_found").alias("element")))
+
+
 def row_array(table_id: str, table_pos: int = 1) -> Column:
     """Body rows of a table as ``struct(table_pos, row_pos, row)``; row_pos is 1-based."""
     rows = F.regexp_extract_all(table_body(table_id), F.lit(ROW_RE), 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions.names import first_name, last_name_rest, last_name_token, name_tokens
@@ -52,3 +52,30 @@ def split_names(rank_sheets: DataFrame) -> DataFrame:
         last_name_token(tokens).alias("ln_sheet"),
         last_name_rest(tokens).alias("ln_roster"),
     )
+
+
+def ranked_player_scores(rank_sheets: DataFrame, players: DataFrame, season_points: DataFrame) -> DataFrame:
+    """Each ranked player beside the stored player of that name and position and the season's points.
+
+    The season is the year in the sheet's name. ``points_rank`` places the row by
+    points within its sheet; it is worked out from one row per score, so a sheet of
+    any length is ranked without gathering its rows.
+    """
+    scan = rank_sheet_scan(rank_sheets)
+    year = F.regexp_extract("sheet", r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
+    ranked = scan.select(
+        "sheet", "rank", F.col("raw_name").alias("player_name"), year.try_cast("int").alias("season"),
+        F.trim("raw_name").alias("_name"), F.regexp_replace("raw_pos", "[0-9]+$", "").alias("_pos"))
+    stored = players.groupBy(F.concat(F.trim("fn"), F.lit(" "), F.trim("ln")).alias("_name"), F.col("pos").alias("_pos")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("pid").alias("_pid"))
+    matched = ranked.join(stored, ["_name", "_pos"], "left").select(
+        "sheet", "rank", "player_name", "season",
+        F.when(F.col("_n") == 1, "matched").when(F.col("_n") > 1, "ambiguous").otherwise("unknown").alias("match_status"),
+        F.when(F.col("_n") == 1, F.col("_pid")).alias("pid"))
+    scored = matched.join(season_points.select("pid", "season", "games", "points"), ["pid", "season"], "left")
+    ahead = F.sum("_rows").over(Window.partitionBy("_sheet").orderBy(F.desc("_points")).rowsBetween(
+        Window.unboundedPreceding, -1))
+    places = scored.filter("points is not null").groupBy(F.col("sheet").alias("_sheet"), F.col("points").alias("_points")).agg(
+        F.count(F.lit(1)).alias("_rows")).select("_sheet", "_points", (F.coalesce(ahead, F.lit(0)) + 1).cast("int").alias("points_rank"))
+    return scored.join(places, F.col("sheet").eqNullSafe(F.col("_sheet")) & (F.col("points") == F.col("_points")), "left").select(
+        "sheet", "rank", "player_name", "season", "match_status", "pid", "games", "points", "points_rank")
