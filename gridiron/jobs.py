@@ -7,6 +7,9 @@ defaults documented on each function.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -418,16 +421,18 @@ def replace_player_fantasy(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_table_as(spark, table, stored)
 
 
-def replace_player_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """Load split rows of fetched splits pages into one split table; returns it."""
+def replace_player_splits(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load split rows of fetched splits pages into one split table; returns it.
+
+    In an existing ``table``, the families seen for a player and season are
+    replaced and all others stay.
+    """
     conformed = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"))
-    rows = conformed.rows.withColumn("season", F.col("season").cast("string"))
-    run = run_folder(spark, "splits")
-    warehouse.replace_by_scope(spark, f"{run}/splits", rows, rows, conformed.scope,
-                               ["pid", "season", "split_family"], f"{run}/stage")
-    table = warehouse.read_table_as(spark, f"{run}/splits", rows)
-    return table.select("pid", F.col("season").cast("int").alias("season"), "split_family",
-                        "split_value", "table_name")
+    columns = ["pid", "season", "split_family", "split_value", "table_name"]
+    rows = conformed.rows.withColumn("season", F.col("season").cast("string")).select(*columns)
+    table = table or run_folder(spark, "splits")
+    warehouse.add_load(rows, rows.select(*columns[:3]), table, time.time_ns())
+    return warehouse.current_rows(spark, table, columns, columns[:3]).withColumn("season", F.col("season").cast("int"))
 
 
 def upsert_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,12 +496,15 @@ def player_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- queue and ingest
 
-def enqueue_work(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
-    """Queue one message per resolved roster player; read the queue folder back."""
+def enqueue_work(spark: SparkSession, folder: str, season: int = 2024, queue_dir: str | None = None) -> DataFrame:
+    """Queue one message per resolved roster player; read the queue folder back.
+
+    Messages are added to those in ``queue_dir``; without it, to a new queue.
+    """
     resolved = resolve_player_ids(spark, folder, season)
     messages = queue.encode_items(resolved.withColumnRenamed("player_url", "url"),
                                   F.col("full_scrape"))
-    queue_dir = run_folder(spark, "queue")
+    queue_dir = queue_dir or run_folder(spark, "queue")
     stream_queue.enqueue(messages, queue_dir)
     return stream_queue.read_queue_folder(spark, queue_dir)
 
@@ -523,86 +531,81 @@ def plan_work_queue(spark: SparkSession, folder: str, season: int = 2024,
         "url", "pid", "full_scrape_enabled")
 
 
-def drain_work(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the work queue as a stream to its end, decoding each message once."""
-    run = run_folder(spark, "drain")
-    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet")
-    stream_queue.drain(stream, f"{run}/items", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/items").select("msg_id", "pid", "url", "full_scrape")
+def drain_work(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Read the work queue as a stream to its end, decoding each message once.
 
+    Given the ``state`` folder of an earlier run, only messages that are new since
+    then are read, and the result holds those of all runs.
+    """
+    state = state or run_folder(spark, "drain")
+    stream = stream_queue.queue_stream(spark, f"{folder}/work_queue.parquet")
+    stream_queue.drain(stream, f"{state}/items", f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/items").select("msg_id", "pid", "url", "full_scrape")
 
-def _warehouse_from_stored(spark: SparkSession, folder: str, root: str) -> None:
-    tables = {name: _t(spark, folder, name) for name in ("players", "game_logs", "fantasy_logs")}
-    warehouse.load_warehouse(spark, root, tables)
+
+def _start_warehouse(spark: SparkSession, folder: str, root: str) -> None:
+    ingest.start_warehouse(spark, root, {n: _t(spark, folder, n) for n in ("game_logs", "fantasy_logs", "players")})
 
 
 def _warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
-    counts = []
-    for name in ("players", *ingest.STAT_TABLE_NAMES):
-        path = f"{root}/{name}"
-        if warehouse.table_exists(spark, path):
-            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                          .select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def ingest_player_pages(spark: SparkSession, folder: str, as_of: str = "2024-10-15") -> DataFrame:
-    """Batch ingest of every queued item from fetched pages into a warehouse
-    seeded with the stored tables; returns rows per warehouse table."""
-    root = run_folder(spark, "ingest")
-    _warehouse_from_stored(spark, folder, f"{root}/warehouse")
-    ingest.ingest_batch(spark, work_items_decode(spark, folder), _t(spark, folder, "raw_pages"),
-                        f"{root}/warehouse", f"{root}/stage", _season_of_as_of(as_of))
-    return _warehouse_summary(spark, f"{root}/warehouse")
+    counts = [ingest.warehouse_rows(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count")
+              for name in ingest.TABLES if warehouse.has_loads(spark, f"{root}/{name}")]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def ingest_player_pages(spark: SparkSession, folder: str, as_of: str = "2024-10-15",
+                        root: str | None = None) -> DataFrame:
+    """Batch ingest of every queued item from fetched pages into the warehouse ``root``.
+
+    A warehouse without tables starts as the stored ones. Returns rows per table.
+    """
+    root = root or run_folder(spark, "warehouse")
+    _start_warehouse(spark, folder, root)
+    ingest.ingest_batch(spark, _t(spark, folder, "work_queue"), _t(spark, folder, "raw_pages"), root,
+                        _season_of_as_of(as_of))
+    return _warehouse_summary(spark, root)
 
 
 def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-15",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, state: str | None = None,
+                       queue_path: str | None = None) -> DataFrame:
     """Streaming ingest: drain the queue batch by batch into the warehouse,
     acknowledging each batch only after its writes; returns rows per table.
 
-    ``max_files_per_trigger`` bounds each micro-batch to that many queue files,
-    so a large backlog is worked off in batches of bounded size; each batch is
-    replay-safe, so a restart from the checkpoint repeats at most the batch in
-    flight and loses none."""
-    root = run_folder(spark, "stream-ingest")
-    _warehouse_from_stored(spark, folder, f"{root}/warehouse")
+    ``state`` holds ``warehouse`` and ``checkpoint``. Given that of an earlier
+    run, the ingest carries on there and handles only messages that are new.
+    ``queue_path`` is the queue table, by default the stored one.
+    ``max_files_per_trigger`` bounds each micro-batch to that many queue files."""
+    state = state or run_folder(spark, "stream-ingest")
+    _start_warehouse(spark, folder, f"{state}/warehouse")
     raw_pages = _t(spark, folder, "raw_pages")
-    current = _season_of_as_of(as_of)
 
-    def handle(items: DataFrame, batch_id: int) -> None:
-        ingest.ingest_batch(spark, items, raw_pages, f"{root}/warehouse",
-                            f"{root}/stage/{batch_id}", current)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        ingest.ingest_batch(spark, messages, raw_pages, f"{state}/warehouse", _season_of_as_of(as_of))
 
-    stream = stream_queue.queue_stream(spark, folder, "work_queue.parquet", max_files_per_trigger)
-    stream_queue.consume(stream, handle, f"{root}/checkpoint")
-    return _warehouse_summary(spark, f"{root}/warehouse")
+    stream = stream_queue.queue_stream(spark, queue_path or f"{folder}/work_queue.parquet", max_files_per_trigger)
+    stream_queue.consume(stream, handle, f"{state}/checkpoint")
+    return _warehouse_summary(spark, f"{state}/warehouse")
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected page row, page and message with its reason."""
+    """Every rejected page row, page and message with its reason.
+
+    Stat pages of all kinds are also rejected where no single stored player owns them.
+    """
     raw = _t(spark, folder, "raw_pages")
     players = _t(spark, folder, "players")
-    parts = [extract.extract_stat_table(raw, w).rejects for w in ("gamelog", "adv_rush_rec", "fantasy")]
-    prof_ok, prof_rejects = profiles.profile_extract(profiles.parsed_profiles(raw))
-    parts.append(extract.quarterback_only(extract.extract_stat_table(raw, "adv_passing"), prof_ok).rejects)
-    parts.append(extract.extract_splits(raw).rejects)
-    parts.append(prof_rejects)
+    found, prof_rejects = profiles.profile_extract(profiles.parsed_profiles(raw))
     roster = rosters.roster_extract(raw)
-    parts.append(roster.rejects)
     _, id_rejects = identity.resolve_player_ids(roster.rows, players)
-    parts.append(id_rejects)
-    parts.append(ingest.conform_gamelogs(raw, players).rejects.filter(F.col("source") == "conform"))
-    out = parts[0].withColumn("msg_id", F.lit(None).cast("bigint"))
-    for p in parts[1:]:
-        out = out.unionByName(p.withColumn("msg_id", F.lit(None).cast("bigint")))
-    messages = queue.decode_items(_t(spark, folder, "work_queue")).filter(F.col("reject_reason").isNotNull())
-    out = out.unionByName(messages.select(
-        F.lit("queue").alias("source"), F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("int").alias("row_pos"), F.col("reject_reason").alias("reason"), "msg_id"))
+    parts = [extract.extract_stat_table(raw, which).rejects for which in ("gamelog", "adv_rush_rec", "fantasy")]
+    parts += [extract.quarterback_only(extract.extract_stat_table(raw, "adv_passing"), found).rejects,
+              extract.extract_splits(raw).rejects, prof_rejects, roster.rejects, id_rejects]
+    parts += [ingest.page_owners(ingest.fetched_pages(raw, kind), players)[1]
+              for kind in ("gamelog", "advanced", "fantasy", "splits")]
+    parts.append(queue.message_rejects(_t(spark, folder, "work_queue")))
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return out.select("source", "url", "row_pos", "msg_id", "reason")
 
 

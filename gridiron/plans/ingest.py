@@ -1,22 +1,28 @@
 """From fetched pages to warehouse rows: resolve, conform, score, replace.
 
-The batch ingest follows the order that makes a replay harmless: stat tables
-are replaced by scope first, the player dimension is written last (its
-presence is what marks a player's history as loaded).
+The ingest adds one load to every warehouse table: stat tables first, the player
+dimension last. A batch that is done again adds the same rows once more as a later
+load, which changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.functions.dates import season_of_text
-from gridiron.operators import extract
+from gridiron.functions.teams import team_code_of_name
+from gridiron.operators import extract, identity, scoring
 from gridiron.operators.conform import clean_cell_map, conform_cells
-from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, GAMELOG_COLUMNS,
-                              SPLIT_TABLE_COLUMNS)
+from gridiron.plans import warehouse
+from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, FANTASY_COLUMNS, GAMELOG_COLUMNS,
+                              PLAYER_COLUMNS, SPLIT_TABLE_COLUMNS)
+from gridiron.session import run_folder
+from gridiron.sources import profiles as profile_pages
+from gridiron.sources import queue
 from gridiron.sources.pages import SITE, kind_filter, player_url_of
 
 
@@ -107,7 +113,31 @@ def conform_splits(raw_pages: DataFrame, players: DataFrame, site: str = SITE) -
     return Conformed(rows, scope, rejects.unionByName(ext.rejects))
 
 
-# ---------------------------------------------------------------- batch ingest
+# ---------------------------------------------------------------- ingest
+
+#: Warehouse tables that the ingest keeps current: their columns, and the keys that a load replaces.
+TABLES = {
+    "game_logs": (GAMELOG_COLUMNS, ["pid", "season"]),
+    "fantasy_logs": (FANTASY_COLUMNS, ["pid", "season"]),
+    "adv_rush_rec": (ADV_RUSH_REC_COLUMNS, ["pid", "season"]),
+    "adv_passing": (ADV_PASSING_COLUMNS, ["pid", "season"]),
+    "splits": (SPLIT_TABLE_COLUMNS, ["pid", "season", "split_family"]),
+    "players": (PLAYER_COLUMNS, ["pid"]),
+}
+
+
+def start_warehouse(spark, root: str, stored: dict[str, DataFrame]) -> None:
+    """Load the stored tables into the warehouse ``root``, but for those it has already."""
+    for name, rows in stored.items():
+        columns, keys = TABLES[name]
+        if not warehouse.has_loads(spark, f"{root}/{name}"):
+            warehouse.add_load(rows.select(*columns), rows.select(*keys), f"{root}/{name}", time.time_ns())
+
+
+def warehouse_rows(spark, root: str, name: str) -> DataFrame:
+    """What the warehouse table ``name`` holds now."""
+    return warehouse.current_rows(spark, f"{root}/{name}", *TABLES[name])
+
 
 def _staged(spark, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` under the batch's stage folder and read it back.
@@ -117,85 +147,66 @@ def _staged(spark, df: DataFrame, path: str) -> DataFrame:
     instead of re-deriving (and re-optimizing) the whole chain, and a lost
     executor recomputes from the staged files rather than from the raw pages.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-STAT_TABLE_NAMES = ("game_logs", "fantasy_logs", "adv_rush_rec", "adv_passing", "splits")
-
-
-def ingest_batch(spark, items: DataFrame, raw_pages: DataFrame, root: str, stage: str,
-                 current_season: int, site: str = SITE) -> DataFrame:
-    """Ingest one batch of decoded work items into the warehouse under ``root``.
+def ingest_batch(spark, messages: DataFrame, raw_pages: DataFrame, root: str, current_season: int,
+                 site: str = SITE) -> None:
+    """Ingest one batch of queued messages into the warehouse under ``root``.
 
     Items are reduced to the latest per player; each item's profile gives its
     position, team and season links; links are scoped (all seasons for a full
-    scrape, else the current one); only the scoped pages are parsed. Stat
-    tables are replaced by (player, season) scope, then the players table is
-    upserted last. Returns the rejected rows with reasons.
+    scrape, else the current one); only the scoped pages are parsed. Rejected
+    messages, pages and rows are kept with their reasons in the table ``rejects``.
     """
-    from gridiron.functions.teams import team_code_of_name
-    from gridiron.operators import identity, scoring
-    from gridiron.plans import warehouse
-    from gridiron.schemas import FANTASY_COLUMNS, PLAYER_COLUMNS
-    from gridiron.sources import profiles, queue
-
-    latest = _staged(spark, queue.dedupe_work_batch(items), f"{stage}/items")
+    load, stage = time.time_ns(), run_folder(spark, "ingest-stage")
+    latest = _staged(spark, queue.dedupe_work_batch(queue.work_items(messages)), f"{stage}/items")
     item_pages = raw_pages.join(latest.select("url"), "url", "left_semi")
-    parsed = _staged(spark, profiles.parsed_profiles(item_pages, site), f"{stage}/profiles")
-    prof, prof_rejects = profiles.profile_extract(parsed)
-    incoming_players = (latest.join(prof.select("url", "pos", team_code_of_name("team_name").alias("team")),
-                                    "url", "inner")
-                        .select(*PLAYER_COLUMNS))
-    links = profiles.season_links(parsed, site)
+    parsed = _staged(spark, profile_pages.parsed_profiles(item_pages, site), f"{stage}/profiles")
+    prof, prof_rejects = profile_pages.profile_extract(parsed)
+    players = _staged(spark, latest.join(
+        prof.select("url", "pos", team_code_of_name("team_name").alias("team")), "url").select(*PLAYER_COLUMNS),
+        f"{stage}/players")
+    links = profile_pages.season_links(parsed, site)
     scoped = _staged(spark, identity.season_scope(latest, links, current_season,
                                                   carry=("pid", "fn", "ln")), f"{stage}/links")
-    pages = _staged(spark, raw_pages.join(scoped.select("url"), "url", "left_semi"),
-                    f"{stage}/pages")
+    pages = _staged(spark, raw_pages.join(scoped.select("url"), "url", "left_semi"), f"{stage}/pages")
+    wanted = _staged(spark, scoped.join(pages.select("url"), "url", "left_semi").withColumn(
+        "season", F.col("season").cast("string")), f"{stage}/fetched-links")
 
     def owned(rows: DataFrame, kind: str) -> DataFrame:
-        """The rows of the seasons that each item asks for, beside the item's player."""
-        owners = scoped.filter(F.col("kind") == kind).select("player_url", "season", "pid", "fn", "ln")
-        return rows.join(owners, ["player_url", "season"], "inner")
+        """The rows of the pages that each item asks for, beside the item's player."""
+        owners = wanted.filter(F.col("kind") == kind).select("url", "season", "pid", "fn", "ln")
+        return rows.drop("season").join(owners, "url")
 
     def scope_of(kind: str) -> DataFrame:
-        return (scoped.filter(F.col("kind") == kind).join(pages.select("url"), "url", "left_semi")
-                .select("pid", season_of_text("url").cast("string").alias("season")).distinct())
-
-    gl = extract.extract_stat_table(pages, "gamelog", site)
-    game_logs = _staged(spark, conform_cells(owned(gl.rows, "gamelog").withColumn(
-        "cells", clean_cell_map()), GAMELOG_COLUMNS), f"{stage}/game_log_rows")
-    fa = extract.extract_stat_table(pages, "fantasy", site)
-    fantasy = _staged(spark, conform_cells(owned(fa.rows, "fantasy").withColumn(
-        "season", F.col("season").cast("string")), FANTASY_COLUMNS), f"{stage}/fantasy_rows")
-    points = scoring.scored_games(game_logs, incoming_players)
-    fantasy = warehouse.fill_dynasty_points(fantasy, points)
+        return wanted.filter(F.col("kind") == kind).select("pid", "season")
+
+    logs = extract.extract_stat_table(pages, "gamelog", site)
+    game_logs = _staged(spark, conform_cells(owned(logs.rows, "gamelog").withColumn(
+        "cells", clean_cell_map()), GAMELOG_COLUMNS), f"{stage}/game-log-rows")
+    usage = extract.extract_stat_table(pages, "fantasy", site)
+    fantasy = warehouse.fill_dynasty_points(conform_cells(owned(usage.rows, "fantasy"), FANTASY_COLUMNS),
+                                            scoring.scored_games(game_logs, players))
     adv = extract.extract_stat_table(pages, "adv_rush_rec", site)
-    adv_rows = conform_cells(owned(adv.rows, "advanced").withColumn("season", F.col("season").cast("string")),
-                             ADV_RUSH_REC_COLUMNS)
-    qb = extract.quarterback_only(extract.extract_stat_table(pages, "adv_passing", site), prof)
-    qb_rows = conform_cells(owned(qb.rows, "advanced").withColumn("season", F.col("season").cast("string")),
-                            ADV_PASSING_COLUMNS)
-    sp = extract.extract_splits(pages, site)
-    split_rows = conform_cells(
-        owned(extract.route_tables(sp.rows), "splits").withColumn("season", F.col("season").cast("string")),
-        SPLIT_TABLE_COLUMNS, identity=("pid", "fn", "ln", "season", "split_family", "table_name"))
-
-    targets = {
-        "game_logs": (game_logs, scope_of("gamelog"), ["pid", "season"]),
-        "fantasy_logs": (fantasy, scope_of("fantasy"), ["pid", "season"]),
-        "adv_rush_rec": (adv_rows, scope_of("advanced"), ["pid", "season"]),
-        "adv_passing": (qb_rows, scope_of("advanced").join(
-            incoming_players.filter(F.col("pos") == "QB").select("pid"), "pid", "left_semi"),
-            ["pid", "season"]),
-        "splits": (split_rows, split_rows.select("pid", "season", "split_family").distinct(),
-                   ["pid", "season", "split_family"]),
-    }
-    for name, (rows, scope, keys) in targets.items():
-        warehouse.replace_by_scope(spark, f"{root}/{name}", rows, rows, scope, keys,
-                                   f"{stage}/{name}")
-    current = spark.read.parquet(f"{root}/players").select(*PLAYER_COLUMNS)
-    warehouse.write_players(spark, f"{root}/players", warehouse.upsert_players(current, incoming_players),
-                            f"{stage}/players")
-    return (gl.rejects.unionByName(fa.rejects).unionByName(adv.rejects).unionByName(qb.rejects)
-            .unionByName(sp.rejects).unionByName(prof_rejects))
+    passing = extract.quarterback_only(extract.extract_stat_table(pages, "adv_passing", site), prof)
+    passers = players.filter(F.col("pos") == "QB").select("pid")
+    splits = extract.extract_splits(pages, site)
+    split_rows = _staged(spark, conform_cells(
+        owned(extract.route_tables(splits.rows), "splits"), SPLIT_TABLE_COLUMNS,
+        identity=("pid", "fn", "ln", "season", "split_family", "table_name")), f"{stage}/split-rows")
+
+    rejects = queue.message_rejects(messages)
+    for part in (prof_rejects, logs.rejects, usage.rejects, adv.rejects, passing.rejects, splits.rejects):
+        rejects = rejects.unionByName(part, allowMissingColumns=True)
+    rejects.write.parquet(f"{root}/rejects/load={load}")
+    for name, rows, scope in (
+            ("game_logs", game_logs, scope_of("gamelog")),
+            ("fantasy_logs", fantasy, scope_of("fantasy")),
+            ("adv_rush_rec", conform_cells(owned(adv.rows, "advanced"), ADV_RUSH_REC_COLUMNS), scope_of("advanced")),
+            ("adv_passing", conform_cells(owned(passing.rows, "advanced"), ADV_PASSING_COLUMNS),
+             scope_of("advanced").join(passers, "pid", "left_semi")),
+            ("splits", split_rows, split_rows.select(*TABLES["splits"][1])),
+            ("players", players, players.select("pid"))):
+        warehouse.add_load(rows, scope, f"{root}/{name}", load)

@@ -97,11 +97,11 @@ def test_encode_round_trip(spark, odd):
 
 def test_drain_equals_batch_and_restart_repeats_nothing(spark, sf001, tmp_path):
     batch = {(r.msg_id, r.pid, r.url, r.full_scrape) for r in jobs.work_items_decode(spark, sf001).collect()}
-    stream = stream_queue.queue_stream(spark, sf001, "work_queue.parquet", max_files_per_trigger=1)
+    stream = stream_queue.queue_stream(spark, f"{sf001}/work_queue.parquet", max_files_per_trigger=1)
     out, ckpt = str(tmp_path / "items"), str(tmp_path / "ckpt")
     stream_queue.drain(stream, out, ckpt)
     first = spark.read.parquet(out).select("msg_id", "pid", "url", "full_scrape").collect()
-    stream_queue.drain(stream_queue.queue_stream(spark, sf001, "work_queue.parquet"), out, ckpt)
+    stream_queue.drain(stream_queue.queue_stream(spark, f"{sf001}/work_queue.parquet"), out, ckpt)
     again = spark.read.parquet(out).select("msg_id", "pid", "url", "full_scrape").collect()
     assert {tuple(r) for r in first} == batch
     assert len(again) == len(first) == len(batch)
@@ -114,3 +114,20 @@ def test_enqueue_appends_on_rerun(spark, tmp_path):
     stream_queue.enqueue(msgs, folder)
     assert sorted(r.pid for r in stream_queue.read_queue_folder(spark, folder).collect()) == [
         "p1", "p1", "p2", "p2"]
+
+
+def test_drain_carries_on_over_a_folder_of_files(spark, sf001, tmp_path):
+    messages = spark.read.parquet(os.path.join(sf001, "work_queue.parquet"))
+    path, state = str(tmp_path / "work_queue.parquet"), str(tmp_path / "state")
+    early = messages.filter("msg_id % 3 = 0")
+    early.repartition(3).write.parquet(path)
+    first = jobs.drain_work(spark, str(tmp_path), state).count()
+    messages.exceptAll(early).write.mode("append").parquet(path)
+    got = sorted(r.msg_id for r in jobs.drain_work(spark, str(tmp_path), state).collect())
+    assert 0 < first < len(got)
+    assert got == sorted(r.msg_id for r in jobs.work_items_decode(spark, sf001).collect())
+
+
+def test_enqueue_job_adds_to_an_earlier_queue(spark, odd, tmp_path):
+    first = jobs.enqueue_work(spark, odd, queue_dir=str(tmp_path / "queue")).count()
+    assert first and jobs.enqueue_work(spark, odd, queue_dir=str(tmp_path / "queue")).count() == 2 * first
