@@ -479,19 +479,18 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.read_sheets_csv(spark, path)
 
 
-def player_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write nested JSON documents per stored player (one per player, split into
-    parts only for a player holding an outsized share of rows); read them back."""
-    splits = ingest.conform_splits(_t(spark, folder, "raw_pages"), _t(spark, folder, "players")).rows
-    docs = export.player_documents(_t(spark, folder, "players"), _t(spark, folder, "game_logs"),
-                                   _t(spark, folder, "fantasy_logs"),
-                                   splits.withColumn("season", F.col("season").cast("string")))
-    path = run_folder(spark, "documents")
-    docs.select("json").write.mode("overwrite").text(path)
-    back = spark.read.text(path)
-    return back.select(F.get_json_object("value", "$.pid").alias("pid"),
-                       F.get_json_object("value", "$.part").cast("int").alias("part"),
-                       F.col("value").alias("json"))
+def player_json_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write one nested JSON document per stored player into the new folder ``path``; read them back.
+
+    Stored rows that contradict the one shown for a game are written beside the documents.
+    """
+    players = _t(spark, folder, "players")
+    splits = ingest.conform_splits(_t(spark, folder, "raw_pages"), players).rows
+    path = path or run_folder(spark, "players")
+    export.write_player_documents(players, _t(spark, folder, "game_logs"), _t(spark, folder, "fantasy_logs"),
+                                  splits.withColumn("season", F.col("season").cast("string")), path)
+    return spark.read.text(f"{path}/documents").select(
+        F.get_json_object("value", "$.pid").alias("pid"), F.col("value").alias("json"))
 
 
 # ---------------------------------------------------------------- queue and ingest

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from gridiron.schemas import GAMELOG_COLUMNS, POINTS_TYPE
+from gridiron.schemas import POINTS_TYPE
 
 NULL_TEXT = "\\N"
 
@@ -49,77 +48,62 @@ def _sorted_by(entries, key: str):
                         .when(a[key] > b[key], 1).otherwise(0))
 
 
-ROWS_PER_DOCUMENT = 5000
+GAME = ["pid", "season", "game_num"]
 
 
-def document_parts(players: DataFrame, *row_sets: DataFrame) -> DataFrame:
-    """``pid, parts``: how many documents a player's rows are split into.
+def one_row_per_game(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One stored row of each game, and the rows that differ from it; both with their ``copies``.
 
-    Counting is a partial aggregation per player. A player with at most
-    ``ROWS_PER_DOCUMENT`` rows (every real player) gets one document; a player
-    id holding a large share of all rows (such as a test placeholder) is
-    split, so no document, task or group grows with the table.
+    Of differing rows the first in the order of their cells, column by column, stands for the game.
     """
-    counts = None
-    for rows in row_sets:
-        c = rows.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-        counts = c if counts is None else counts.unionByName(c)
-    totals = counts.groupBy("pid").agg(F.sum("n").alias("n"))
-    return (players.select("pid").distinct().join(totals, "pid", "left")
-            .select("pid", F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("n"), F.lit(0))
-                                                       / F.lit(ROWS_PER_DOCUMENT))).cast("int")
-                    .alias("parts")))
-
-
-def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """Assign each row a document part by hashing its content (one part for most
-    players). Map columns cannot be hashed; the other columns identify a row."""
-    hashed = [f.name for f in rows.schema.fields if not isinstance(f.dataType, MapType)]
-    return (rows.join(parts, "pid", "inner")
-            .withColumn("part", F.pmod(F.xxhash64(*hashed), F.col("parts")).cast("int"))
-            .drop("parts"))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    row = F.struct(*versions.columns)
+    first = versions.groupBy(*GAME).agg(F.min(row).alias("first")).select("first")
+    same_game = F.lit(True)
+    for key in GAME:
+        same_game &= F.col(key).eqNullSafe(F.col(f"first.{key}"))
+    others = versions.join(first, same_game).filter(~row.eqNullSafe(F.col("first"))).drop("first")
+    return first.select("first.*"), others
 
 
 def player_documents(players: DataFrame, game_logs: DataFrame, fantasy_logs: DataFrame,
                      splits: DataFrame) -> DataFrame:
-    """Nested documents per stored player: identity and ``seasons`` with each
-    season's teams, game-log and fantasy rows (ordered by game number, repeats
-    kept) and splits (by family, then value).
-
-    A player has one document unless it holds more than ``ROWS_PER_DOCUMENT``
-    rows; then its rows are spread over ``parts`` documents numbered by
-    ``part``, each carrying the identity, and concatenating their seasons gives
-    the whole history. Documents are assembled per (player, part, season) first
-    and then per (player, part).
+    """One nested document per stored player: identity and ``seasons``, each with its
+    teams, its games and fantasy rows (by game number) and its splits (by family, then value).
+
+    ``game_logs`` and ``fantasy_logs`` have one row per game, with ``copies``, so a
+    document grows with a player's games and not with the rows stored for them.
     """
-    ident = {"pid", "fn", "ln", "season"}
-    parts = document_parts(players, game_logs.select("pid"), fantasy_logs.select("pid"),
-                           splits.select("pid"))
-    key = ["pid", "part", "season"]
-    logs = (_with_part(game_logs, parts)
-            .select(*key, "game_num", "team", _cells_of(GAMELOG_COLUMNS, ident).alias("cells"))
-            .groupBy(*key)
-            .agg(_sorted_by(F.collect_list(F.struct("game_num", "cells")), "game_num").alias("gamelogs"),
-                 F.sort_array(F.collect_set(F.when(F.trim("team") != "", F.col("team")))).alias("teams")))
-    fant = (_with_part(fantasy_logs, parts)
-            .select(*key, "game_num", _cells_of(list(fantasy_logs.columns), ident).alias("cells"))
-            .groupBy(*key)
-            .agg(_sorted_by(F.collect_list(F.struct("game_num", "cells")), "game_num").alias("fantasy")))
-    fam = (_with_part(splits, parts).groupBy(*key, "split_family")
-           .agg(_sorted_by(F.collect_list(F.struct("split_value", "cells")), "split_value").alias("values"))
-           .groupBy(*key)
-           .agg(_sorted_by(F.collect_list(F.struct("split_family", "values")), "split_family")
-                .alias("splits")))
-    seasons = (logs.join(fant, key, "full").join(fam, key, "full")
-               .select("pid", "part", F.struct(F.col("season").alias("year"), "teams", "gamelogs",
-                                               "fantasy", "splits").alias("season_doc"))
-               .groupBy("pid", "part")
-               .agg(_sorted_by(F.collect_list("season_doc"), "year").alias("seasons")))
-    every_part = parts.select("pid", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-                              .alias("part"))
-    docs = (players.select("pid", "ln", "fn", "pos", F.col("team").alias("curr_team"))
-            .join(every_part, "pid", "inner")
-            .join(seasons, ["pid", "part"], "left"))
-    return docs.select("pid", "part", F.to_json(
-        F.struct("pid", "ln", "fn", "pos", "curr_team", "part", "parts", "seasons"),
-        {"ignoreNullFields": "false"}).alias("json"))
+    key = ["pid", "season"]
+
+    def games(rows: DataFrame, name: str) -> DataFrame:
+        columns = [c for c in rows.columns if c != "copies"]
+        cells = _cells_of(columns, {"pid", "fn", "ln", "season"}).alias("cells")
+        return rows.select(*key, F.struct("game_num", "copies", cells).alias("game")).groupBy(*key).agg(
+            _sorted_by(F.collect_list("game"), "game_num").alias(name))
+
+    teams = game_logs.groupBy(*key).agg(
+        F.sort_array(F.collect_set(F.when(F.trim("team") != "", F.col("team")))).alias("teams"))
+    families = (splits.groupBy(*key, "split_family")
+                .agg(_sorted_by(F.collect_list(F.struct("split_value", "cells")), "split_value").alias("values"))
+                .groupBy(*key)
+                .agg(_sorted_by(F.collect_list(F.struct("split_family", "values")), "split_family").alias("splits")))
+    seasons = (games(game_logs, "gamelogs").join(teams, key, "full").join(games(fantasy_logs, "fantasy"), key, "full")
+               .join(families, key, "full")
+               .select("pid", F.struct(F.col("season").alias("year"), "teams", "gamelogs", "fantasy", "splits")
+                       .alias("season_doc"))
+               .groupBy("pid").agg(_sorted_by(F.collect_list("season_doc"), "year").alias("seasons")))
+    docs = players.select("pid", "ln", "fn", "pos", F.col("team").alias("curr_team")).join(seasons, "pid", "left")
+    return docs.select("pid", F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"}).alias("json"))
+
+
+def write_player_documents(players: DataFrame, game_logs: DataFrame, fantasy_logs: DataFrame,
+                           splits: DataFrame, path: str) -> None:
+    """Write ``documents``, one per player, and as ``other_rows`` the stored rows of
+    these players that differ from the one in the document for the same game."""
+    own = players.select("pid")
+    logs, other_logs = one_row_per_game(game_logs.join(own, "pid", "left_semi"))
+    fantasy, other_fantasy = one_row_per_game(fantasy_logs.join(own, "pid", "left_semi"))
+    player_documents(players, logs, fantasy, splits).select("json").write.text(f"{path}/documents")
+    for name, rows in (("game_logs", other_logs), ("fantasy_logs", other_fantasy)):
+        rows.write.option("ignoreNullFields", "false").json(f"{path}/other_rows/table={name}")

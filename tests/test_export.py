@@ -1,13 +1,11 @@
-"""Exports read back exactly: CSV sheets equal the sheet job, and JSON
-documents hold every stored game-log and fantasy row of each player once,
-also when a player's rows are split over several documents."""
+"""Exports read back exactly: CSV sheets equal the sheet job, and every stored row
+of a player is in that player's one JSON document or in the file beside it."""
 
 import collections
 import json
 import os
 
 from gridiron import jobs
-from gridiron.plans import export
 
 
 def test_csv_export_round_trip(spark, odd):
@@ -16,27 +14,31 @@ def test_csv_export_round_trip(spark, odd):
     assert back == sheet
 
 
-def _stored_counts(spark, folder, name, pids):
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select("pid")
-    return collections.Counter(r.pid for r in df.collect() if r.pid in pids)
-
-
-def test_player_json_round_trip_with_split_documents(spark, odd, monkeypatch):
-    monkeypatch.setattr(export, "ROWS_PER_DOCUMENT", 40)
-    players = {r.pid for r in spark.read.parquet(os.path.join(odd, "players.parquet")).collect()}
-    docs = [json.loads(r.json) for r in jobs.player_json_export(spark, odd).collect()]
-    per_pid = collections.defaultdict(list)
-    for d in docs:
-        per_pid[d["pid"]].append(d)
-    assert set(per_pid) == players
-    logs, fant = collections.Counter(), collections.Counter()
-    for pid, parts in per_pid.items():
-        assert sorted(d["part"] for d in parts) == list(range(parts[0]["parts"]))
-        for d in parts:
-            for season in d["seasons"] or []:
-                logs[pid] += len(season["gamelogs"] or [])
-                fant[pid] += len(season["fantasy"] or [])
-    assert logs == _stored_counts(spark, odd, "game_logs", players)
-    assert fant == _stored_counts(spark, odd, "fantasy_logs", players)
-    assert any(len(p) > 1 for p in per_pid.values())
-    assert any(len(p) == 1 for p in per_pid.values())
+def test_every_stored_row_is_in_a_document_or_beside_it(spark, odd, tmp_path):
+    path = str(tmp_path / "players")
+    players = {r.pid: r for r in spark.read.parquet(os.path.join(odd, "players.parquet")).collect()}
+    docs = [json.loads(r.json) for r in jobs.player_json_export(spark, odd, path).collect()]
+    assert sorted(d["pid"] for d in docs) == sorted(players)
+    assert all((d["fn"], d["curr_team"]) == (players[d["pid"]].fn, players[d["pid"]].team) for d in docs)
+    n_beside = 0
+    for name, part in (("game_logs", "gamelogs"), ("fantasy_logs", "fantasy")):
+        def row(pid, season, cells):
+            return pid, season, tuple(sorted((k, v) for k, v in cells.items() if v is not None))
+
+        found, games = collections.Counter(), set()
+        for doc in docs:
+            for season in doc["seasons"] or []:
+                for game in season[part] or []:
+                    found[row(doc["pid"], season["year"], game["cells"])] += game["copies"]
+                    assert (key := (doc["pid"], season["year"], game["game_num"])) not in games
+                    games.add(key)
+        beside = [json.loads(r.value) for r in spark.read.text(f"{path}/other_rows/table={name}").collect()]
+        drop = ("pid", "season", "fn", "ln", "copies")
+        for r in beside:
+            found[row(r["pid"], r["season"], {k: v for k, v in r.items() if k not in drop})] += r["copies"]
+        want = collections.Counter(
+            row(r.pid, r.season, {k: v for k, v in r.asDict().items() if k not in drop})
+            for r in spark.read.parquet(os.path.join(odd, f"{name}.parquet")).collect() if r.pid in players)
+        assert found == want
+        n_beside += len(beside)
+    assert n_beside

@@ -100,3 +100,21 @@ def test_split_reload_keeps_unseen_families(spark, tmp_path):
     assert table_rows(spark, path, stored) == sorted([
         ("p", "2020", "Place", "Home", "9"), ("p", "2020", "Down", "1st", "3"),
         ("q", "2020", "Place", "Home", "4")])
+
+
+def test_second_splits_load_keeps_unseen_families(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    table, second = str(tmp_path / "splits"), tmp_path / "second"
+    before = {tuple(r) for r in jobs.replace_player_splits(spark, odd, table).collect()}
+    family = sorted(r[2] for r in before)[0]
+    # Fetched again for the test: pages whose first family has lost its rows but one.
+    pages = spark.read.parquet(os.path.join(odd, "raw_pages.parquet")).filter("url like '%/splits/%'")
+    pages.withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 1 day")).withColumn(
+        "html", F.regexp_replace("html", f">{family}<", ">Weather<")).write.parquet(str(second / "raw_pages.parquet"))
+    spark.read.parquet(os.path.join(odd, "players.parquet")).write.parquet(str(second / "players.parquet"))
+    incoming = {tuple(r) for r in jobs.replace_player_splits(spark, str(second)).collect()}
+    after = [tuple(r) for r in jobs.replace_player_splits(spark, str(second), table).collect()]
+    seen = {r[:3] for r in incoming}
+    assert {r for r in before if r[:3] not in seen} and len(after) == len(set(after))
+    assert set(after) == incoming | {r for r in before if r[:3] not in seen}
