@@ -76,9 +76,6 @@ SPLIT_STAT_COLUMNS = (
 ).split()
 SPLIT_TABLE_COLUMNS = SPLIT_STAT_COLUMNS + ["split_family", "table_name"]
 
-# Identity columns put in front of every extracted stat row.
-IDENTITY_COLUMNS = ["pid", "fn", "ln", "season"]
-
 # Typed game row: output name -> (stored column, type). Integers are counts,
 # decimals are rates, percentages (with the % removed) and age.
 TYPED_GAMELOG_FIELDS = [
