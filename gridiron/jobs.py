@@ -173,35 +173,22 @@ def roster_lookup(spark: SparkSession, folder: str, team: str | None = None,
     roster. Without keys, every stored player's last name and id is looked up
     on every roster (optionally narrowed to ``team`` / ``season``).
     """
-    game_logs = _t(spark, folder, "game_logs")
     players = _t(spark, folder, "players")
-    rosters = identity.team_rosters(game_logs, players)
+    members = identity.team_members(_t(spark, folder, "game_logs"))
     if team is not None:
-        rosters = rosters.filter(F.col("team") == team)
+        members = members.filter(F.col("team") == team)
     if season is not None:
-        rosters = rosters.filter(F.col("season") == season)
-    if keys is not None:
-        if team is None or season is None:
-            raise ValueError("explicit lookup keys need a team and a season")
-        lookups = spark.createDataFrame([(team, season, k) for k in keys],
-                                        "team string, season int, lookup_key string")
-    else:
-        key_values = (players.select(F.col("ln").alias("lookup_key"))
-                      .unionByName(players.select(F.col("pid").alias("lookup_key"))).distinct())
-        lookups = _keys_on_rosters(key_values, rosters)
-    hits = identity.roster_lookup(rosters, lookups)
+        members = members.filter(F.col("season") == season)
+    if keys is None:
+        return identity.own_keys(members, players)
+    if team is None or season is None:
+        raise ValueError("explicit lookup keys need a team and a season")
+    lookups = spark.createDataFrame([(team, season, k) for k in keys],
+                                    "team string, season int, lookup_key string")
+    hits = identity.roster_lookup(members.join(players.select("pid", "ln"), "pid", "left"), lookups)
     return hits.select("lookup_key", "pid", "ln").distinct()
 
 
-def _keys_on_rosters(key_values: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Pair each key only with the rosters it can match (by last name or id)."""
-    by_ln = key_values.join(rosters.select("team", "season", F.col("ln").alias("lookup_key")),
-                            "lookup_key")
-    by_id = key_values.join(rosters.select("team", "season", F.col("pid").alias("lookup_key")),
-                            "lookup_key")
-    return by_ln.unionByName(by_id).distinct()
-
-
 def split_names(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking-sheet names split under the sheet and the roster rule."""
     return rank_sheets.split_names(_t(spark, folder, "rank_sheets"))
