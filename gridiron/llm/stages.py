@@ -13,10 +13,6 @@ from gridiron.llm import decontamination, exact_duplicates, near_duplicates, pac
 from gridiron.llm import toxicity as toxic_text
 from gridiron.sources.tables import read_table
 
-#: Score from which a document is taken out; above the score from which it is reported,
-#: as a harmless document lost costs more here than a borderline one kept.
-REJECTED = 0.5
-
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``."""
@@ -27,7 +23,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't score as toxic, by a model learned from the labels table."""
     model = toxic_text.trained(docs, read_table(spark, folder, "labels"))
-    return without(docs, toxic_text.scored(docs, model).where(F.col("score") >= REJECTED))
+    return without(docs, toxic_text.scored(docs, model).where("predicted = 1"))
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

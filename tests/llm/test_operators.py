@@ -179,6 +179,17 @@ def test_toxic_sentence_is_located():
     assert scores.argmax() == 1
 
 
+def test_toxic_stage_drops_all_that_is_predicted_toxic(spark, monkeypatch):
+    # A model made for the test: one word scores 0.4, all else next to 0.
+    weights = np.zeros(toxicity.BUCKETS)
+    hashed = toxicity.features([b"borderline"])[0]
+    weights[hashed[0]] = (10 + np.log(0.4 / 0.6)) / hashed.shape[1]
+    monkeypatch.setattr(toxicity, "trained", lambda *_: toxicity.Model(weights, -10.0))
+    monkeypatch.setattr(stages, "read_table", lambda *_: None)
+    docs = spark.createDataFrame([(1, "borderline"), (2, "fine")], "doc_id long, text string")
+    assert [r.doc_id for r in stages.without_toxic(spark, docs, "").collect()] == [2]
+
+
 def test_odd_rows_and_empty_tables_pass_everywhere(spark, odd_docs):
     labels = spark.createDataFrame([(4, 1), (6, 0), (None, 1), (7, None)], "doc_id long, toxic long")
     items = spark.createDataFrame([("q", "never seen here")], "item_id string, text string")
