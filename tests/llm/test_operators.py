@@ -163,6 +163,17 @@ def test_secret_patterns_and_null_text(spark):
     assert found == {1: [("assign", "password = 'abcdef1"), ("access", "AKIA" + "A1" * 8), ("hex", "0a" * 12)], 2: []}
 
 
+def test_whole_tokens_and_short_values_are_judged(spark):
+    # Made-up credentials, and a network made for the test that looks for a Q.
+    net = secret_scan.Network(np.zeros((5, 97, 16)), np.zeros(16), np.ones(16), -5.0, threshold=0.5)
+    net.kernels[0, ord("Q") - 32, 0] = 10
+    tail = "part/" * 20 + "Q1"
+    texts = [f"see {tail} there", "pwd: abcdeQghijkl", "key='p@s%wQ!'", "part/" * 20 + "1", "x" * 70_000 + "Q" + "x" * 70_000, "Q"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in secret_scan.found_secrets(docs, net).collect()}
+    assert found == {0: [tail], 1: ["abcdeQghijkl"], 2: ["p@s%wQ!"], 3: [], 4: [texts[4]], 5: []}
+
+
 def test_languages_of_held_out_documents(spark, folder):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     rows = [r for r in queries.predicted_languages(spark, folder).collect() if r.held_out and r.lang_pred != "und" and truth[r.doc_id]]
