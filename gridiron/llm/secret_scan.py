@@ -159,8 +159,8 @@ def fit(windows: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 8, rate
         error = logistic(net.scale * raw + net.offset) - truth
         net.scale -= 0.05 * (error * raw).mean()
         net.offset -= 0.05 * error.mean()
-    # Never below even odds: recall isn't bought with tokens that are likely harmless.
-    net.threshold = max(0.5, float(np.quantile(logistic(net.scale * raw + net.offset)[truth == 1], 1 - RECALL)))
+    known = logistic(net.scale * raw + net.offset)[truth == 1]
+    net.threshold = float(np.quantile(known, 1 - RECALL, method="lower"))
     return net
 
 

@@ -174,6 +174,14 @@ def test_whole_tokens_and_short_values_are_judged(spark):
     assert found == {0: [tail], 1: ["abcdeQghijkl"], 2: ["p@s%wQ!"], 3: [], 4: [texts[4]], 5: []}
 
 
+def test_threshold_keeps_recall_where_secrets_are_rare():
+    # One token in 20 is secret, and nothing tells it from the others.
+    labels = np.array([1.0, *[0.0] * 19] * 100)
+    windows = np.random.default_rng(1).integers(0, 90, (len(labels), 64)).astype(np.uint8)
+    net = secret_scan.fit(windows, labels)
+    assert (net.scores(windows)[labels == 1] >= net.threshold).mean() > 0.9
+
+
 def test_languages_of_held_out_documents(spark, folder):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     rows = [r for r in queries.predicted_languages(spark, folder).collect() if r.held_out and r.lang_pred != "und" and truth[r.doc_id]]
