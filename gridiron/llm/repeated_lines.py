@@ -6,8 +6,9 @@ were seen, in two bytes each. A line that a filter hasn't seen is new; only line
 that it may have seen before go on to exact reference counts, which decide. Most
 lines occur once and never get there.
 
-Removing documents takes their references away and, with a line's last one, its
-fingerprint, so a line comes back in the next document that holds it.
+Removing documents takes their references away, so a line comes back in the next
+document that holds it. With its last reference, a line that occurred once also loses
+its fingerprint; one left behind costs only an exact count.
 """
 
 from __future__ import annotations
@@ -166,7 +167,9 @@ def removed(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     gone = doc_ids.select(F.col("doc_id").alias("_gone")).distinct()
     leaves = F.col("doc_id") == F.col("_gone")
     kept = stored(index.references.join(gone, leaves, "left_anti"), "line-references")
-    last = index.references.join(gone, leaves, "left_semi").select("key").distinct().join(kept, "key", "left_anti")
+    # A suspect may have no fingerprint of its own, and the one that it was taken for stays.
+    last = index.references.join(gone, leaves, "left_semi").select("key").distinct().join(
+        kept, "key", "left_anti").join(index.suspects, "key", "left_anti")
 
     def forget(keys: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         seen = CuckooFilter(known["cells"].iloc[0] if len(known) else None)

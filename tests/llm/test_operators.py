@@ -132,6 +132,20 @@ def test_lines_come_back_when_documents_leave(spark):
     assert kept(two, index) == {2: f" {line.upper()} \nshort\nshort", 3: "", 4: ""}
 
 
+def test_a_line_stays_known_when_another_with_its_fingerprint_leaves(spark):
+    places, pair = {}, None
+    for k in range(400_000):
+        line = f"numbered line {k}"
+        mark, *both = repeated_lines.CuckooFilter._places(repeated_lines.line_key(line.encode()))
+        if (other := places.setdefault((mark, *sorted(both)), line)) != line:
+            pair = other, line
+            break
+    docs = [spark.createDataFrame([(k, text)], "doc_id long, text string") for k, text in enumerate((*pair, pair[0]))]
+    index = repeated_lines.added(docs[1], repeated_lines.added(docs[0]))
+    index = repeated_lines.added(docs[2], repeated_lines.removed(index, docs[1]))
+    assert [r.text for r in repeated_lines.without_repeated_lines(docs[2], index).collect()] == [""]
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     keys = [hashlib.md5(bytes([k % 256, k // 256])).digest() for k in range(20_000)]
     seen = repeated_lines.CuckooFilter()
