@@ -133,12 +133,16 @@ def by_shard(keys: DataFrame, shards: int) -> DataFrame:
 
 def added(docs: DataFrame, index: LineIndex | None = None) -> LineIndex:
     """The index after taking in ``docs``, whose ids it doesn't hold yet."""
-    spark = docs.sparkSession
+    empty = lambda kinds: docs.sparkSession.createDataFrame([], kinds)
     new = stored(line_references(docs), "line-references")
     if index is None:
-        empty = lambda kinds: spark.createDataFrame([], kinds)
-        index = LineIndex(new.count() // SHARD_LINES + 1, empty(new.schema), empty("key binary"),
-                          empty("shard int, cells binary"))
+        index = LineIndex(0, empty(new.schema), empty("key binary"), empty("shard int, cells binary"))
+    references = index.references.unionAll(new)
+    shards, filters, unseen = index.shards, index.filters, new
+    needed = references.count() // SHARD_LINES + 1
+    if needed > shards:
+        # Filters can't be split, so all lines go into new ones; doubling keeps that rare.
+        shards, filters, unseen = max(needed, 2 * shards), empty("shard int, cells binary"), references
 
     def screen(keys: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         seen = CuckooFilter(known["cells"].iloc[0] if len(known) else None)
@@ -154,10 +158,10 @@ def added(docs: DataFrame, index: LineIndex | None = None) -> LineIndex:
         return pd.DataFrame({"shard": shard, "key": [None, *suspects], "cells": [seen.saved(), *[None] * len(suspects)]})
 
     screened = stored(
-        by_shard(counted_by_task(new), index.shards).groupBy("shard")
-        .cogroup(index.filters.groupBy("shard")).applyInPandas(screen, "shard int, key binary, cells binary"),
+        by_shard(counted_by_task(unseen), shards).groupBy("shard")
+        .cogroup(filters.groupBy("shard")).applyInPandas(screen, "shard int, key binary, cells binary"),
         "line-filters")
-    return LineIndex(index.shards, index.references.unionAll(new),
+    return LineIndex(shards, references,
                      index.suspects.unionAll(screened.where("key is not null").select("key")).distinct(),
                      screened.where("cells is not null").select("shard", "cells"))
 

@@ -146,6 +146,20 @@ def test_a_line_stays_known_when_another_with_its_fingerprint_leaves(spark):
     assert [r.text for r in repeated_lines.without_repeated_lines(docs[2], index).collect()] == [""]
 
 
+def test_index_takes_more_shards_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SHARD_LINES", 10)
+    lines = [f"numbered line {k}" for k in range(60)]
+    docs = [spark.createDataFrame([(k, "\n".join(own))], "doc_id long, text string")
+            for k, own in enumerate((lines[:5], lines[3:], lines[50:] + ["the only new line"]))]
+    index = repeated_lines.added(docs[0])
+    assert index.shards == 1
+    index = repeated_lines.added(docs[1], index)
+    assert index.shards > 5 and index.filters.count() > 1
+    index = repeated_lines.added(docs[2], index)
+    kept = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs[1].union(docs[2]), index).collect()}
+    assert kept == {1: "\n".join(lines[5:]), 2: "the only new line"}
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     keys = [hashlib.md5(bytes([k % 256, k // 256])).digest() for k in range(20_000)]
     seen = repeated_lines.CuckooFilter()
