@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gridiron.session import run_folder
 
+#: Column that numbers rows while they are looked at one by one.
+ROW = "_row"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
@@ -22,6 +25,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number of its own for each row, in the column ``ROW``."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the row's number as doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``key`` is a doc_id of ``ids``."""
+    gone = ids.select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` at most, one row at least."""
     for batch in batches:

@@ -1,7 +1,7 @@
 """Stages of a corpus pipeline: ``(spark, docs, folder) -> DataFrame``.
 
-Filtering stages return the columns of ``docs``. They drop rows by doc_id: rows
-that repeat an id stay or go together, and rows without one stay.
+Filtering stages return the columns of ``docs``. They decide on each row by itself,
+also where rows repeat an id or have none.
 """
 
 from __future__ import annotations
@@ -11,29 +11,39 @@ from pyspark.sql import functions as F
 
 from gridiron.llm import decontamination, exact_duplicates, near_duplicates, packing
 from gridiron.llm import toxicity as toxic_text
+from gridiron.llm.frames import ROW, by_row, numbered, without
 from gridiron.sources.tables import read_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+def first_of_groups(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of numbered rows, the one with the smallest doc_id in each group; rows without an id come last.
+
+    ``groups`` names each row's ``group`` by the row's number, as doc_id.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    order = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), ROW)
+    firsts = groups.select(F.col("doc_id").alias(ROW), group).join(rows.select(ROW, "doc_id"), ROW).groupBy(
+        group).agg(F.min(order).alias("first")).select(F.col(f"first.{ROW}").alias("_first"))
+    return rows.join(firsts, F.col(ROW) == F.col("_first"), "left_semi").drop(ROW)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't score as toxic, by a model learned from the labels table."""
-    model = toxic_text.trained(docs, read_table(spark, folder, "labels"))
-    return without(docs, toxic_text.scored(docs, model).where("predicted = 1"))
+    rows = numbered(docs)
+    model = toxic_text.trained(rows, read_table(spark, folder, "labels"))
+    return without(rows, toxic_text.scored(by_row(rows), model).where("predicted = 1"), ROW).drop(ROW)
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(docs, exact_duplicates.exact_groups(docs).where("not kept"))
+    rows = numbered(docs)
+    return first_of_groups(rows, exact_duplicates.exact_groups(by_row(rows)), "keep_id")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    rows = numbered(docs)
+    return first_of_groups(rows, near_duplicates.near_duplicate_groups(by_row(rows)), "component_id")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

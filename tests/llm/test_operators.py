@@ -237,6 +237,20 @@ def test_toxic_stage_drops_all_that_is_predicted_toxic(spark, monkeypatch):
     assert [r.doc_id for r in stages.without_toxic(spark, docs, "").collect()] == [2]
 
 
+def test_filtering_stages_decide_on_rows(spark, monkeypatch):
+    words = " ".join(f"word{k}" for k in range(60))
+    rows = [(7, "one text that is repeated"), (7, "one text that is repeated"), (9, "one text that is repeated"),
+            (9, "its other text is unique"), (None, words), (None, "no id and unique"), (3, words + " more"), (3, "third")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    items = spark.createDataFrame([("q", words)], "item_id string, text string")
+    monkeypatch.setattr(stages, "read_table", lambda *_: items)
+    left = lambda stage: sorted(map(tuple, stage(spark, docs, "").collect()), key=str)
+    want = lambda *gone: sorted((row for k, row in enumerate(rows) if k not in gone), key=str)
+    assert left(stages.without_exact_duplicates) == want(1, 2)
+    assert left(stages.without_near_duplicates) == want(1, 2, 4)
+    assert left(stages.without_benchmark_passages) == want(4, 6)
+
+
 def test_odd_rows_and_empty_tables_pass_everywhere(spark, odd_docs):
     labels = spark.createDataFrame([(4, 1), (6, 0), (None, 1), (7, None)], "doc_id long, toxic long")
     items = spark.createDataFrame([("q", "never seen here")], "item_id string, text string")
