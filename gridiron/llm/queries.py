@@ -9,9 +9,11 @@ from gridiron.llm import (
     conversations,
     decontamination,
     exact_duplicates,
+    filter_audit,
     language,
     near_duplicates,
     packing,
+    quality_rules,
     records,
     repeated_lines,
     secret_scan,
@@ -20,6 +22,7 @@ from gridiron.llm import (
 from gridiron.llm.frames import stored
 from gridiron.session import run_folder
 from gridiron.sources.tables import read_table
+from gridiron.streaming.tables import stored_bytes, table_stream
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +91,22 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their quality counts and whether every quality rule lets them pass."""
+    docs = read_table(spark, folder, "documents")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base = " or ".join(f"({rule.fails})" for rule in quality_rules.BASE_RULES)
+    return quality_rules.judged(docs, quality_rules.planned(docs), counts).select(
+        "doc_id", *counts, F.expr(base).alias("base_failed"), "kept")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order, over all documents as a stream."""
+    path = f"{folder.rstrip('/')}/documents.parquet"
+    size = stored_bytes(spark, path)
+    docs = table_stream(spark, path, read_table(spark, folder, "documents").schema,
+                        maxBytesPerTrigger=max(1, size // filter_audit.BATCHES))
+    buckets = max(filter_audit.BUCKETS, size // filter_audit.BUCKET_BYTES)
+    return filter_audit.every_order(filter_audit.counted(docs, read_table(spark, folder, "labels"), buckets))
