@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.frames import ROW, by_row, in_slices, numbered, utf8_texts, without
+from gridiron.llm.frames import by_row, in_slices, numbered, utf8_texts, without
 
 WINDOW = 10
 #: Text in one suffix array.
@@ -167,5 +167,5 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no window with the benchmark, their columns as they were."""
-    rows = numbered(docs)
-    return without(rows, shared_passages(by_row(rows), benchmark, window).where("n_hit > 0"), ROW).drop(ROW)
+    rows, row = numbered(docs)
+    return without(rows, shared_passages(by_row(rows, row), benchmark, window).where("n_hit > 0"), row).drop(row)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.session import run_folder
 
-#: Column that numbers rows while they are looked at one by one.
-ROW = "_row"
+#: Bits of a row's number that give its place in the file.
+ROW_BITS = 36
+#: Ids of dropped rows that are sent to every task: 16 MB.
+SENT_IDS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,20 +28,47 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` written with a number of its own for each row, in the column ``ROW``."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer by as many underscores as it takes to differ from all columns of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def by_row(rows: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for each row, and that column's name.
+
+    Rows are numbered by their file and their place in it, so no text is copied for it.
+    Only where ``docs`` isn't read from files is it written first.
+    """
+    row, file = unused(docs, "_row"), unused(docs, "_file")
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.withColumns({file: place["file_path"], row: place["row_index"]})
+    except AnalysisException:
+        return numbered(stored(docs, "rows"))
+    # One row per file: few enough to number in one task and to send along.
+    files = stored(placed.select(file).distinct().withColumn("_number", F.row_number().over(Window.orderBy(file))).select(
+        F.col(file).alias("_of"), "_number"), "row-files")
+    joined = placed.join(files, placed[file] == files["_of"])
+    number = F.shiftleft(files["_number"].cast("long"), ROW_BITS).bitwiseOR(placed[row])
+    return joined.select(*(placed[f"`{column}`"] for column in docs.columns), number.alias(row)), row
+
+
+def by_row(rows: DataFrame, row: str) -> DataFrame:
     """The texts of numbered rows, with the row's number as doc_id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(row).alias("doc_id"), "text")
 
 
 def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose ``key`` is a doc_id of ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    """``docs`` without the rows whose ``key`` is a doc_id of ``ids``.
+
+    Up to ``SENT_IDS`` ids are sent to the documents, so that these needn't be moved.
+    """
+    gone = unused(docs, "_gone")
+    ids = stored(ids.select(F.col("doc_id").alias(gone)), "dropped-rows")
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, docs[key] == ids[gone], "left_anti")
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -7,12 +7,11 @@ fall any more. Signatures are cut into bands; documents that share a band are
 candidates, and a link needs the full sets to be similar enough. Groups are the
 connected components of the links.
 
-A band shared by many documents never turns into all their pairs. Its members are
-compared with the first of them. Where that doesn't connect them all, the members
-left are dealt anew by their rarest shingles: of two similar sets, these parts must
-meet, while documents that only share a common passage part ways. There, members
-are compared with a few leaders at a time, which then leave, until all that still
-meet are connected. So every similar pair is either compared or known to be connected.
+A band shared by many documents never turns into all their pairs. All are compared
+with the first of them, which connects most. Where that leaves several components, the
+documents outside the largest one are compared with all others in blocks: whole sets
+are brought together and only links leave the task. So every pair that shares a band
+is either compared or known to be connected.
 """
 
 from __future__ import annotations
@@ -21,14 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.llm.components import connected_components
 from gridiron.llm.frames import in_slices, stored, utf8_texts
 
 SHINGLE_WORDS = 5
+#: Shingles that also tell short texts apart.
+PAIR_WORDS = 2
 #: Similarity (Jaccard index) of linked documents, in percent.
 PERCENT = 80
 #: 28 bands of 4 slots miss a pair of similarity 0.8 once in two million.
@@ -36,8 +38,8 @@ BANDS, BAND_SLOTS = 28, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Estimates this far below the wanted similarity (five deviations) need no full comparison.
 ESTIMATE_SLACK = 20
-#: Documents that the others that share a rare shingle are compared with in one round.
-LEADERS = 8
+#: Shingle sets in one block, and how many sets and different shingles are compared at once.
+BLOCK_BYTES, COMPARED_AT_ONCE, COUNTED_AT_ONCE = 8 << 20, 512, 8192
 
 #: Pairs of ids that may be sent to every task: 16 bytes each.
 SENT_PAIRS = 200_000
@@ -174,68 +176,87 @@ def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
     return beside(near, sets, "shingles").mapInArrow(linked, "a long, b long")
 
 
-def by_rare_shingles(ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(key, doc_id) for each document's rarest shingles: enough of them that two sets
-    that are similar enough have one in common."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
-                own = np.frombuffer(shingles, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), doc_id)), pa.array(own), pa.array(np.full(len(own), len(own)))],
-                    ["doc_id", "key", "n"])
-
-    held = sets.join(ids, "doc_id", "left_semi").mapInArrow(spread, "doc_id long, key long, n long")
-    common = held.groupBy("key").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    rarest = Window.partitionBy("doc_id").orderBy("n_docs", "key")
-    # Shingles of one document come first in the order; they meet nothing and only take up places.
-    single = F.col("n") - F.count("*").over(Window.partitionBy("doc_id"))
-    return held.join(common, "key").withColumn("place", F.row_number().over(rarest) + single).where(
-        F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("key", "doc_id")
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    counts = np.zeros((len(left), len(right)), np.float32)
+    elements, places = np.unique(np.concatenate(left), return_inverse=True)
+    others = np.concatenate(right)
+    found = np.searchsorted(elements, others).clip(max=len(elements) - 1)
+    known = elements[found] == others
+    sides = []
+    for sets, column, kept in ((left, places, slice(None)), (right, found, known)):
+        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[kept]
+        order = np.argsort(column[kept], kind="stable")
+        sides.append((owner[order], column[kept][order]))
+    for start in range(0, len(elements), COUNTED_AT_ONCE):
+        held = []
+        for sets, (owner, column) in zip((left, right), sides, strict=True):
+            part = slice(*np.searchsorted(column, [start, start + COUNTED_AT_ONCE]))
+            table = np.zeros((len(sets), COUNTED_AT_ONCE), np.float32)
+            table[owner[part], column[part] - start] = 1
+            held.append(table)
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def links_between(rows: pa.Table, percent: int) -> pa.Table:
+    """Components that a similar pair connects, among the documents of one block pair."""
+    sides = []
+    for outside in (True, False):
+        own = rows.filter(pa.compute.equal(rows["outside"], outside))
+        sides.append(([np.frombuffer(x, np.uint64) for x in own["shingles"].to_pylist()], own["component"].to_numpy()))
+    (left, of_left), (right, of_right) = sides
+    found = [np.zeros((0, 2), np.int64)]
+    for at in range(0, len(left), COMPARED_AT_ONCE):
+        for to in range(0, len(right), COMPARED_AT_ONCE):
+            a, b = left[at:at + COMPARED_AT_ONCE], right[to:to + COMPARED_AT_ONCE]
+            both = shared_counts(a, b).astype(np.int64)
+            sizes = np.add.outer([len(x) for x in a], [len(x) for x in b])
+            i, j = np.nonzero(100 * both >= percent * (sizes - both))
+            pairs = np.stack([of_left[at + i], of_right[to + j]], 1)
+            found.append(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0))
+    return pa.table(dict(zip("ab", np.unique(np.concatenate(found), axis=0).T, strict=True)))
+
+
+def remaining_links(meeting: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components whose documents meet but were only compared with the first one there.
+
+    A pair that isn't connected yet has a member outside the largest component of the place
+    where it meets. So the documents outside are compared with all others, a block of each
+    at a time; a pair of blocks goes to one task with the sets it needs.
+    """
+    named = stored(meeting.join(groups, F.col("doc_id") == F.col("node"), "left").join(
+        nodes.select("doc_id", (8 * F.col("n_shingles")).alias("bytes")), "doc_id").select(
+        "first", "doc_id", F.coalesce("component", "doc_id").alias("component"), "bytes"), "meeting-components")
+    shares = named.groupBy("first", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    open_ = shares.groupBy("first").agg(
+        F.max(F.struct("n", "component", "bytes")).alias("largest"), F.sum("bytes").alias("all"),
+        F.count("*").alias("components")).where("components > 1").select(
+        "first", F.col("largest.component").alias("largest"), blocks(F.col("all")).alias("blocks"),
+        blocks(F.col("all") - F.col("largest.bytes")).alias("outside_blocks"))
+    rows = named.join(open_, "first").withColumn("dealt", F.xxhash64("doc_id"))
+    own = lambda blocks: F.pmod("dealt", F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = ["first", "doc_id", "component"]
+    compared = rows.where("component != largest").select(
+        *columns, F.lit(True).alias("outside"), own("outside_blocks").alias("i"), every("blocks").alias("j")).unionAll(
+        rows.select(*columns, F.lit(False), every("outside_blocks").alias("i"), own("blocks")))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return links_between(rows, percent)
+
+    return compared.join(sets, "doc_id").groupBy("first", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def linked_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of all similar pairs that share a band (key, doc_id)."""
-    members = members.withColumn("component", F.col("doc_id"))
-    groups = checked = None
-    leaders = 1
-    while True:
-        # Leaders come from outside a key's largest component: once these have left, it is done.
-        by_component = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-        largest = by_component.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"))
-        outside = members.join(largest, "key").where(F.col("component") != F.col("largest.component"))
-        slots = [F.min(F.when(F.pmod(F.hash("doc_id"), F.lit(leaders)) == k, F.struct("doc_id", "component")))
-                 for k in range(leaders)]
-        leading = stored(outside.groupBy("key").agg(F.array_compact(F.array(*slots)).alias("leaders")), "leaders")
-        led = members.join(leading, "key")
-        pairs = led.select("doc_id", "component", F.explode("leaders").alias("leader")).where(
-            "component != leader.component").select(
-            F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
-        pairs = stored(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "candidates")
-        checked = pairs if checked is None else checked.unionAll(pairs)
-        found = stored(similar(pairs, nodes, sets, percent), "links")
-        if groups is None:
-            groups = connected_components(found)
-        elif not found.isEmpty():
-            groups = connected_components(found.unionAll(groups.where("node != component")))
-        rest = led.where(~F.array_contains("leaders.doc_id", F.col("doc_id"))).select("key", "doc_id").join(
-            groups, F.col("doc_id") == F.col("node"), "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        members = several_components(rest)
-        if leaders == 1:
-            left = stored(members.select("doc_id", "component").distinct(), "unconnected")
-            members = several_components(by_rare_shingles(left, sets, percent).join(left, "doc_id"))
-            leaders = LEADERS
-        members = stored(members, "unconnected")
-        if members.isEmpty():
-            return groups
-
-
-def several_components(members: DataFrame) -> DataFrame:
-    """The members of keys that hold more than one component."""
-    mixed_keys = members.groupBy("key").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    return members.join(mixed_keys, "key", "left_semi")
+    firsts = members.groupBy("key").agg(F.min("doc_id").alias("first"))
+    meeting = stored(members.join(firsts, "key").select("first", "doc_id").distinct(), "meeting")
+    pairs = meeting.where("first != doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    groups = connected_components(similar(pairs, nodes, sets, percent))
+    links = stored(remaining_links(meeting, groups, nodes, sets, percent), "links")
+    return connected_components(links.unionAll(groups.where("node != component"))) if not links.isEmpty() else groups
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

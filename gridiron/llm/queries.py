@@ -55,7 +55,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """All documents grouped by near-equal sets of word pairs."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2)
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), near_duplicates.PAIR_WORDS)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,14 +237,19 @@ def test_toxic_stage_drops_all_that_is_predicted_toxic(spark, monkeypatch):
     assert [r.doc_id for r in stages.without_toxic(spark, docs, "").collect()] == [2]
 
 
-def test_filtering_stages_decide_on_rows(spark, monkeypatch):
+@pytest.mark.parametrize("from_files", [True, False])
+def test_filtering_stages_decide_on_rows(spark, monkeypatch, from_files):
     words = " ".join(f"word{k}" for k in range(60))
     rows = [(7, "one text that is repeated"), (7, "one text that is repeated"), (9, "one text that is repeated"),
             (9, "its other text is unique"), (None, words), (None, "no id and unique"), (3, words + " more"), (3, "third")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    taken = ["_row", "_file", "_gone", "_first", "_number", "row", "group", "id"]
+    made = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", *(f"doc_id as {x}" for x in taken))
+    path = run_folder(spark, "rows-in-files")
+    made.repartition(3).write.parquet(path)
+    docs = spark.read.parquet(path) if from_files else made
     items = spark.createDataFrame([("q", words)], "item_id string, text string")
     monkeypatch.setattr(stages, "read_table", lambda *_: items)
-    left = lambda stage: sorted(map(tuple, stage(spark, docs, "").collect()), key=str)
+    left = lambda stage: sorted((r[:2] for r in stage(spark, docs, "").select(*docs.columns).collect()), key=str)
     want = lambda *gone: sorted((row for k, row in enumerate(rows) if k not in gone), key=str)
     assert left(stages.without_exact_duplicates) == want(1, 2)
     assert left(stages.without_near_duplicates) == want(1, 2, 4)
