@@ -366,16 +366,22 @@ def adv_passing_conform(spark: SparkSession, folder: str) -> DataFrame:
                                      ADV_PASSING_COLUMNS, profiles=prof).rows
 
 
-def replace_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace stored game logs of every fetched player-season; returns the table after."""
-    stored = _t(spark, folder, "game_logs").select(*GAMELOG_COLUMNS)
+def _started(spark: SparkSession, table: str | None, stored: DataFrame) -> str:
+    """``table``, or a new one that holds the stored rows; it is started if it has no rows yet."""
+    table = table or run_folder(spark, "table")
+    if not warehouse.has_rows(spark, table):
+        warehouse.write_snapshot(stored, table)
+    return table
+
+
+def replace_player_seasons(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Replace stored game logs of every fetched player-season; returns the table after.
+
+    An existing ``table`` is carried on; only the new rows are written.
+    """
+    table = _started(spark, table, _t(spark, folder, "game_logs").select(*GAMELOG_COLUMNS))
     conformed = ingest.conform_gamelogs(_t(spark, folder, "raw_pages"), _t(spark, folder, "players"))
-    run = run_folder(spark, "game-logs")
-    table = f"{run}/game_logs"
-    warehouse.write_table(stored, table, ["season"])
-    warehouse.replace_by_scope(spark, table, stored, conformed.rows, conformed.scope,
-                               ["pid", "season"], f"{run}/stage")
-    return warehouse.read_table_as(spark, table, stored)
+    return ingest.replace_seasons(spark, table, conformed, GAMELOG_COLUMNS)
 
 
 def fantasy_conform(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,28 +390,23 @@ def fantasy_conform(spark: SparkSession, folder: str) -> DataFrame:
                                      "fantasy", FANTASY_COLUMNS).rows
 
 
-def replace_player_fantasy(spark: SparkSession, folder: str) -> DataFrame:
+def replace_player_fantasy(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Replace stored fantasy rows of every player-season whose fantasy page was fetched.
 
     Incoming rows are the conformed fantasy rows with ``dynasty_points`` filled
     from the scored rows of the fetched game-log pages; the scope is every
     owned fantasy page's (pid, season), even one that yields no rows. Returns
-    the table after the replace.
+    the table after the replace; an existing ``table`` is carried on.
     """
     raw, players = _t(spark, folder, "raw_pages"), _t(spark, folder, "players")
-    stored = _t(spark, folder, "fantasy_logs").select(*FANTASY_COLUMNS)
+    table = _started(spark, table, _t(spark, folder, "fantasy_logs").select(*FANTASY_COLUMNS))
     fantasy = ingest.conform_stat_pages(raw, players, "fantasy", FANTASY_COLUMNS)
     logs = ingest.conform_gamelogs(raw, players)
-    run = run_folder(spark, "fantasy")
-    incoming_logs = f"{run}/incoming_game_logs"
-    warehouse.write_table(logs.rows, incoming_logs)
+    incoming_logs = run_folder(spark, "incoming-game-logs")
+    logs.rows.write.parquet(incoming_logs)
     points = scoring.scored_games(spark.read.parquet(incoming_logs), players)
-    incoming = warehouse.fill_dynasty_points(fantasy.rows, points)
-    table = f"{run}/fantasy_logs"
-    warehouse.write_table(stored, table, ["season"])
-    warehouse.replace_by_scope(spark, table, stored, incoming, fantasy.scope, ["pid", "season"],
-                               f"{run}/stage")
-    return warehouse.read_table_as(spark, table, stored)
+    fantasy.rows = warehouse.fill_dynasty_points(fantasy.rows, points)
+    return ingest.replace_seasons(spark, table, fantasy, FANTASY_COLUMNS)
 
 
 def replace_player_splits(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -536,7 +537,7 @@ def _start_warehouse(spark: SparkSession, folder: str, root: str) -> None:
 def _warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     counts = [ingest.warehouse_rows(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
-              for name in ingest.TABLES if warehouse.has_loads(spark, f"{root}/{name}")]
+              for name in ingest.TABLES if warehouse.has_rows(spark, f"{root}/{name}")]
     return reduce(DataFrame.unionByName, counts)
 
 

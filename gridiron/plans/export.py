@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.plans.warehouse import in_folders
 from gridiron.schemas import POINTS_TYPE
 
 NULL_TEXT = "\\N"
@@ -17,19 +18,20 @@ def write_sheets_csv(sheet: DataFrame, path: str) -> None:
     """Write season sheets as CSV with a header, one folder per season and position.
 
     Points are written with two decimals; NULL is written as ``\\N`` so that
-    blank text and NULL stay distinct after a round trip.
+    blank text and NULL stay distinct after a round trip, in the position too:
+    folders are named by copies of both columns.
     """
     out = sheet.select("pid", "ln", "fn", "team",
                        F.col("total").cast(POINTS_TYPE).cast("string").alias("total"),
                        "scores", "season", "pos")
-    (out.write.mode("overwrite").partitionBy("season", "pos")
+    (in_folders(out, season_folder="season", pos_folder="pos").mode("overwrite")
      .option("header", True).option("nullValue", NULL_TEXT).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_sheets_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read written sheets back, with the season and position of their folder."""
+    """Read written sheets back."""
     rows = (spark.read.option("header", True).option("nullValue", NULL_TEXT)
             .option("emptyValue", "").schema(SHEET_SCHEMA).csv(path))
     return rows.select("pid", "season", "pos", "ln", "fn", "team",

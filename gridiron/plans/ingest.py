@@ -129,9 +129,8 @@ TABLES = {
 def start_warehouse(spark, root: str, stored: dict[str, DataFrame]) -> None:
     """Load the stored tables into the warehouse ``root``, but for those it has already."""
     for name, rows in stored.items():
-        columns, keys = TABLES[name]
-        if not warehouse.has_loads(spark, f"{root}/{name}"):
-            warehouse.add_load(rows.select(*columns), rows.select(*keys), f"{root}/{name}", time.time_ns())
+        if not warehouse.has_rows(spark, f"{root}/{name}"):
+            warehouse.write_snapshot(rows.select(*TABLES[name][0]), f"{root}/{name}")
 
 
 def warehouse_rows(spark, root: str, name: str) -> DataFrame:
@@ -139,6 +138,18 @@ def warehouse_rows(spark, root: str, name: str) -> DataFrame:
     return warehouse.current_rows(spark, f"{root}/{name}", *TABLES[name])
 
 
+def compact_warehouse(spark, root: str) -> None:
+    """Merge the loads that piled up in each warehouse table. Run it between ingests."""
+    for name, layout in TABLES.items():
+        warehouse.compact(spark, f"{root}/{name}", *layout)
+
+
+def replace_seasons(spark, table: str, conformed: Conformed, layout: list[str]) -> DataFrame:
+    """Replace what ``table`` holds for the player-seasons in scope; returns the table after."""
+    warehouse.add_load(conformed.rows, conformed.scope, table, time.time_ns())
+    return warehouse.current_rows(spark, table, layout, ["pid", "season"])
+
+
 def _staged(spark, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` under the batch's stage folder and read it back.
 

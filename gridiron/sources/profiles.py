@@ -9,7 +9,6 @@ player), never per stat row. Everything around it stays in Spark.
 
 from __future__ import annotations
 
-import html as html_lib
 import re
 import sys
 from html.parser import HTMLParser
@@ -27,7 +26,7 @@ from gridiron.sources.pages import SITE, kind_filter
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
 
-POSITION_RE = re.compile(r">:\s(\w+)")
+WORD_RE = re.compile(r"\w+")
 TEAM_TEXT_RE = re.compile(r"^\w+(?:\s\w+){0,2}$")
 LINK_KINDS = ((2, "gamelog", re.compile(r"/gamelog/\d{4}/$"), True),
               (3, "splits", re.compile(r"/splits/\d{4}/$"), False),
@@ -44,30 +43,26 @@ class _Node:
     def elements(self):
         return [c for c in self.children if isinstance(c, _Node)]
 
+    def inside(self):
+        """Everything inside, elements and texts, in page order. Pages can nest thousands deep."""
+        left = self.children[::-1]
+        while left:
+            one = left.pop()
+            yield one
+            if isinstance(one, _Node):
+                left += one.children[::-1]
+
+    def texts(self):
+        return (c for c in self.inside() if isinstance(c, str))
+
     def text(self):
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(self.texts())
 
-    def markup(self):
-        inner = "".join(html_lib.escape(c, quote=False) if isinstance(c, str) else c.markup()
-                        for c in self.children)
-        return f"<{self.tag}>{inner}</{self.tag}>"
+    def find_all(self, pred):
+        return (c for c in self.inside() if isinstance(c, _Node) and pred(c))
 
     def find(self, pred):
-        for c in self.elements():
-            if pred(c):
-                return c
-            hit = c.find(pred)
-            if hit is not None:
-                return hit
-        return None
-
-    def find_all(self, pred, out=None):
-        out = [] if out is None else out
-        for c in self.elements():
-            if pred(c):
-                out.append(c)
-            c.find_all(pred, out)
-        return out
+        return next(self.find_all(pred), None)
 
 
 class _TreeBuilder(HTMLParser):
@@ -104,6 +99,16 @@ def _nth(node, n, tag):
     return kids[n - 1] if len(kids) >= n and kids[n - 1].tag == tag else None
 
 
+def labelled_word(paragraphs) -> str | None:
+    """The word behind the first label: a text that goes on with ``: `` after an element."""
+    for paragraph in paragraphs:
+        for text in paragraph.texts() if paragraph is not None else ():
+            colon, space, rest = text[:1], text[1:2], text[2:]
+            if colon == ":" and space.isspace() and (word := WORD_RE.match(rest)):
+                return word[0]
+    return None
+
+
 def parse_profile(page: str | None) -> tuple:
     """``(full_name, pos, team_name, links)`` of one profile page.
 
@@ -133,9 +138,8 @@ def parse_profile(page: str | None) -> tuple:
             [_nth(second, 2, "p")],
         ]
         for group in candidates:
-            found = POSITION_RE.search("".join(p.markup() for p in group if p is not None))
-            if found:
-                pos = found.group(1)
+            pos = labelled_word(group)
+            if pos:
                 break
         if second is not None:
             team_par = next((p for p in second.elements() if p.tag == "p"

@@ -2,10 +2,12 @@
 of a player is in that player's one JSON document or in the file beside it."""
 
 import collections
+import decimal
 import json
 import os
 
 from gridiron import jobs
+from gridiron.plans import export
 
 
 def test_csv_export_round_trip(spark, odd):
@@ -14,6 +16,15 @@ def test_csv_export_round_trip(spark, odd):
     assert back == sheet
 
 
+def test_blank_and_null_positions_stay_apart(spark, tmp_path):
+    rows = [("p1", 2024, "", "L", "F", "DEN", decimal.Decimal("1.50"), "1.5"), ("p2", 2024, None, "", None, " D ", None, ""),
+            ("p3", 2024, "a/b", "L", "F", "DEN", decimal.Decimal("0.00"), None)]
+    sheet = spark.createDataFrame(rows, "pid string, season int, pos string, ln string, fn string, team string, "
+                                        "total decimal(12,2), scores string")
+    export.write_sheets_csv(sheet, str(tmp_path / "sheets"))
+    assert sorted(map(tuple, export.read_sheets_csv(spark, str(tmp_path / "sheets")).collect())) == rows
+
+
 def test_every_stored_row_is_in_a_document_or_beside_it(spark, odd, tmp_path):
     path = str(tmp_path / "players")
     players = {r.pid: r for r in spark.read.parquet(os.path.join(odd, "players.parquet")).collect()}

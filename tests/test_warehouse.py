@@ -2,6 +2,8 @@
 the season-partitioned load, on small made-up tables."""
 
 import os
+import pathlib
+import time
 
 from gridiron import jobs
 from gridiron.plans import ingest, warehouse
@@ -10,34 +12,66 @@ from gridiron.schemas import PLAYER_COLUMNS
 DDL = "pid string, season string, game_num string, v string"
 
 
-def table_rows(spark, path, template):
-    return sorted(tuple(r) for r in warehouse.read_table_as(spark, path, template).collect())
+COLUMNS, KEYS = ["pid", "season", "game_num", "v"], ["pid", "season"]
 
 
-def test_replace_by_scope_is_replay_safe(spark, tmp_path):
-    # Rows made up for the test.
-    stored = spark.createDataFrame([("a", "2020", "1", "old"), ("a", "2021", "1", "keep"),
-                                    ("b", "2020", "1", "keep"), ("a", "2020", "1", "old")], DDL)
-    incoming = spark.createDataFrame([("a", "2020", "1", "new"), ("a", "2020", "2", "new")], DDL)
-    scope = spark.createDataFrame([("a", "2020")], "pid string, season string")
-    path = str(tmp_path / "t")
-    warehouse.write_table(stored, path, ["season"])
-    warehouse.replace_by_scope(spark, path, stored, incoming, scope, ["pid", "season"], str(tmp_path / "s1"))
-    once = table_rows(spark, path, stored)
-    warehouse.replace_by_scope(spark, path, stored, incoming, scope, ["pid", "season"], str(tmp_path / "s2"))
-    assert table_rows(spark, path, stored) == once == sorted([
-        ("a", "2020", "1", "new"), ("a", "2020", "2", "new"), ("a", "2021", "1", "keep"),
-        ("b", "2020", "1", "keep")])
+def started(spark, tmp_path, rows):
+    table = str(tmp_path / "table")
+    warehouse.write_snapshot(spark.createDataFrame(rows, DDL), table)
+    return table
 
 
-def test_empty_reload_clears_an_emptied_season(spark, tmp_path):
-    stored = spark.createDataFrame([("a", "2019", "1", "x"), ("b", "2020", "1", "y")], DDL)
-    empty = spark.createDataFrame([], DDL)
-    scope = spark.createDataFrame([("a", "2019")], "pid string, season string")
-    path = str(tmp_path / "t")
-    warehouse.write_table(stored, path, ["season"])
-    warehouse.replace_by_scope(spark, path, stored, empty, scope, ["pid", "season"], str(tmp_path / "s"))
-    assert table_rows(spark, path, stored) == [("b", "2020", "1", "y")]
+def load(spark, table, number, rows, scope):
+    warehouse.add_load(spark.createDataFrame(rows, DDL), spark.createDataFrame(scope, "pid string, season string"), table,
+                       time.time_ns() if number is None else number)
+
+
+def held(spark, table):
+    return sorted(map(tuple, warehouse.current_rows(spark, table, COLUMNS, KEYS).collect()), key=repr)
+
+
+def files(table):
+    return {str(f): f.read_bytes() for f in pathlib.Path(table).rglob("*.parquet")}
+
+
+def test_loads_replace_their_keys_and_can_be_repeated(spark, tmp_path):
+    # Rows made up for the test, with blank, null and odd seasons.
+    other = [("a", "2021", "1", "keep"), ("b", "2020", "1", "keep"), ("a", "", "1", "blank"), ("a", None, "1", "null"),
+             (None, "2020", "1", "no pid"), ("a", " x/y=z ", "1", "odd"), ("a", "2021", "1", "keep")]
+    table = started(spark, tmp_path, [("a", "2020", "1", "old"), ("a", "2020", "1", "old"), *other])
+    assert held(spark, table) == sorted([("a", "2020", "1", "old")] * 2 + other, key=repr)
+    for _ in range(2):
+        load(spark, table, None, [("a", "2020", "2", "new")], [("a", "2020")])
+        assert held(spark, table) == sorted([("a", "2020", "2", "new"), *other], key=repr)
+    load(spark, table, None, [], [("a", ""), (None, "2020")])
+    assert held(spark, table) == sorted([("a", "2020", "2", "new"), *other[:2], other[3], *other[5:]], key=repr)
+
+
+def test_compaction_keeps_rows_readers_and_few_files(spark, tmp_path):
+    table = started(spark, tmp_path, [("a", "2019", "1", "x"), ("b", "2020", "1", "y"), ("c", "", "1", "z")])
+    for turn in range(12):
+        load(spark, table, None, [(p, "2020", str(turn), "n") for p in "bd" if turn % 3 or p == "d"], [("b", "2020"), ("d", "2020")])
+    load(spark, table, None, [], [("a", "2019")])
+    before, reader, old = held(spark, table), warehouse.current_rows(spark, table, COLUMNS, KEYS), files(table)
+    warehouse.compact(spark, table, COLUMNS, KEYS)
+    new = files(table)
+    assert held(spark, table) == before == sorted(map(tuple, reader.collect()), key=repr)
+    assert {name: new[name] for name in old} == old and len(new) - len(old) == 2  # one for 2020, one for the blank season
+    assert len(warehouse.current_rows(spark, table, COLUMNS, KEYS).inputFiles()) == 2
+    warehouse.compact(spark, table, COLUMNS, KEYS)
+    assert files(table) == new
+    load(spark, table, None, [("a", "2019", "7", "back")], [("a", "2019")])
+    assert held(spark, table) == sorted([*before, ("a", "2019", "7", "back")], key=repr)
+
+
+def test_a_load_or_snapshot_that_stopped_does_not_count(spark, tmp_path):
+    table = started(spark, tmp_path, [("a", "2020", "1", "x")])
+    # Files as a stop before the end leaves them.
+    spark.createDataFrame([("a", "2020", "1", "half")], DDL).write.parquet(f"{table}/rows/load={time.time_ns()}")
+    half = f"{table}/snapshots/load={time.time_ns()}"
+    spark.createDataFrame([("a", "2020", "1", "half")], DDL).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    assert held(spark, table) == [("a", "2020", "1", "x")]
 
 
 def test_upsert_replaces_by_pid(spark):
@@ -87,19 +121,12 @@ def test_replace_player_fantasy_keeps_unscoped_rows(spark, odd):
     assert any(r[-1] is not None for r in inside)   # dynasty points filled where a game scored
 
 
-def test_split_reload_keeps_unseen_families(spark, tmp_path):
-    # Split rows made up for the test.
-    ddl = "pid string, season string, split_family string, split_value string, g string"
-    stored = spark.createDataFrame([("p", "2020", "Place", "Home", "1"), ("p", "2020", "Place", "Road", "2"),
-                                    ("p", "2020", "Down", "1st", "3"), ("q", "2020", "Place", "Home", "4")], ddl)
-    incoming = spark.createDataFrame([("p", "2020", "Place", "Home", "9")], ddl)
-    path = str(tmp_path / "splits")
-    warehouse.write_table(stored, path, ["season"])
-    warehouse.replace_by_scope(spark, path, stored, incoming, incoming.select("pid", "season", "split_family"),
-                               ["pid", "season", "split_family"], str(tmp_path / "stage"))
-    assert table_rows(spark, path, stored) == sorted([
-        ("p", "2020", "Place", "Home", "9"), ("p", "2020", "Down", "1st", "3"),
-        ("q", "2020", "Place", "Home", "4")])
+def test_blank_and_null_seasons_are_loaded_apart(spark, tmp_path):
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", None), ("d", "2020")], "pid string, season string")
+    for _ in range(2):
+        warehouse.load_warehouse(spark, str(tmp_path), {"game_logs": rows})
+        counts = warehouse.warehouse_counts(spark, str(tmp_path), {"game_logs": rows}).collect()
+        assert {r.season: r.row_count for r in counts} == {"": 1, None: 2, "2020": 1}
 
 
 def test_second_splits_load_keeps_unseen_families(spark, odd, tmp_path):
