@@ -97,3 +97,12 @@ def int_or_null(c: Column | str) -> Column:
     c = col_of(c)
     t = F.trim(c)
     return F.when(t.rlike(INT_TEXT), F.regexp_replace(t, r"^\+", "").try_cast("int"))
+
+
+def row_fingerprint(*cells: Column) -> Column:
+    """128 bits that tell rows of cells apart, also where one has a null and another a blank.
+
+    Spark's hashes pass over nulls, so which cells are null is hashed as well.
+    """
+    parts = [*cells, *(cell.isNull() for cell in cells)]
+    return F.struct(F.xxhash64(*parts).alias("low"), F.xxhash64(F.lit("high"), *parts).alias("high"))

@@ -7,6 +7,7 @@ defaults documented on each function.
 
 from __future__ import annotations
 
+import logging
 import time
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.dates import parse_date, season_of_date as season_of
 from gridiron.functions.teams import canonical_team
-from gridiron.operators import aggregates, conform, identity, reports, scoring
+from gridiron.operators import aggregates, conform, identity, projections, reports, scoring
 from gridiron.plans import export, ingest, warehouse
 from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, FANTASY_COLUMNS,
                               GAMELOG_COLUMNS, PLAYER_COLUMNS)
@@ -23,10 +24,13 @@ from gridiron.streaming import queue as stream_queue
 from gridiron.session import run_folder
 from gridiron.operators import extract
 from gridiron.sources import profiles, queue, rank_sheets, rosters
+from gridiron.sources.page_store import PageStore
 from gridiron.sources.pages import SITE
 from gridiron.sources.tables import player_dim_scan as dim_scan
 from gridiron.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -71,6 +75,27 @@ def fanduel_player_points(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.box_score_points(_t(spark, folder, "box_scores"))
 
 
+def points_allowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Dynasty points that each defense allows each position per game, and its rank in the season."""
+    players = _t(spark, folder, "players")
+    return aggregates.points_allowed(scoring.scored_games(_t(spark, folder, "game_logs"), players, carry=("opp",)), players)
+
+
+def season_projections(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
+    """Dynasty points per game that each player is projected to score in ``season``.
+
+    Where that season has been played, the projection's error is logged beside that of
+    each player's last average.
+    """
+    points = season_points(spark, folder)
+    projected = projections.season_projections(points, season)
+    error = projections.errors(projected, points, season, "projected_points", "last_average").first()
+    if error.players:
+        log.info("Projected %s for %d players: off by %.2f points a game; their last averages are off by %.2f",
+                 season, error.players, error.projected_points, error.last_average)
+    return projected.select("pid", F.lit(season).alias("season"), "last_season", "games", "projected_points")
+
+
 def lineup_total(spark: SparkSession, folder: str) -> DataFrame:
     """Picks and FanDuel points of every lineup."""
     return aggregates.lineup_total(_t(spark, folder, "lineups"),
@@ -483,6 +508,21 @@ def player_json_export(spark: SparkSession, folder: str, path: str | None = None
 
 # ---------------------------------------------------------------- queue and ingest
 
+def ingest_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored games of each game table that the fetched pages would add, change, remove or leave."""
+    raw, players, run = _t(spark, folder, "raw_pages"), _t(spark, folder, "players"), run_folder(spark, "ingest-preview")
+    profiles.profile_extract(profiles.parsed_profiles(raw))[0].write.parquet(f"{run}/profiles")
+    found = spark.read.parquet(f"{run}/profiles")
+    # One table after the other, so that the pages aren't read for all at once.
+    for name, which, layout in (("game_logs", "gamelog", GAMELOG_COLUMNS), ("fantasy_logs", "fantasy", FANTASY_COLUMNS),
+                                ("adv_rush_rec_logs", "adv_rush_rec", ADV_RUSH_REC_COLUMNS),
+                                ("adv_passing_logs", "adv_passing", ADV_PASSING_COLUMNS)):
+        ingest.preview_table(raw, players, _t(spark, folder, name), which, layout, found).write.parquet(
+            f"{run}/tables/table_name={name}")
+    return spark.read.parquet(f"{run}/tables").select(
+        "table_name", "pid", "season", "added", "changed", "removed", "unchanged")
+
+
 def enqueue_work(spark: SparkSession, folder: str, season: int = 2024, queue_dir: str | None = None) -> DataFrame:
     """Queue one message per resolved roster player; read the queue folder back.
 
@@ -549,27 +589,31 @@ def ingest_player_pages(spark: SparkSession, folder: str, as_of: str = "2024-10-
     """
     root = root or run_folder(spark, "warehouse")
     _start_warehouse(spark, folder, root)
-    ingest.ingest_batch(spark, _t(spark, folder, "work_queue"), _t(spark, folder, "raw_pages"), root,
-                        _season_of_as_of(as_of))
+    raw_pages = _t(spark, folder, "raw_pages")
+    ingest.ingest_batch(spark, _t(spark, folder, "work_queue"), lambda urls: raw_pages.join(urls, "url", "left_semi"),
+                        root, _season_of_as_of(as_of))
     return _warehouse_summary(spark, root)
 
 
 def incremental_ingest(spark: SparkSession, folder: str, as_of: str = "2024-10-15",
                        max_files_per_trigger: int | None = None, state: str | None = None,
-                       queue_path: str | None = None) -> DataFrame:
+                       queue_path: str | None = None, page_buckets: int = 16) -> DataFrame:
     """Streaming ingest: drain the queue batch by batch into the warehouse,
     acknowledging each batch only after its writes; returns rows per table.
 
-    ``state`` holds ``warehouse`` and ``checkpoint``. Given that of an earlier
+    ``state`` holds ``warehouse``, ``checkpoint`` and ``pages``, a store of the
+    fetched pages that lets a batch read only those of its players. Given that of an earlier
     run, the ingest carries on there and handles only messages that are new.
     ``queue_path`` is the queue table, by default the stored one.
-    ``max_files_per_trigger`` bounds each micro-batch to that many queue files."""
+    ``max_files_per_trigger`` bounds each micro-batch to that many queue files.
+    ``page_buckets`` stays the same for one ``state``; use more for more pages."""
     state = state or run_folder(spark, "stream-ingest")
     _start_warehouse(spark, folder, f"{state}/warehouse")
-    raw_pages = _t(spark, folder, "raw_pages")
+    store = PageStore(f"{state}/pages", page_buckets)
+    store.add_new(spark, f"{folder.rstrip('/')}/raw_pages.parquet")
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        ingest.ingest_batch(spark, messages, raw_pages, f"{state}/warehouse", _season_of_as_of(as_of))
+        ingest.ingest_batch(spark, messages, store.pages, f"{state}/warehouse", _season_of_as_of(as_of))
 
     stream = stream_queue.queue_stream(spark, queue_path or f"{folder}/work_queue.parquet", max_files_per_trigger)
     stream_queue.consume(stream, handle, f"{state}/checkpoint")

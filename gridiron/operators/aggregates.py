@@ -8,10 +8,11 @@ count, so rows repeated under one id don't make the gathered group grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.functions.cells import INT_TEXT
+from gridiron.functions.teams import canonical_team
 from gridiron.schemas import POINTS_TYPE
 
 WEEKS = 16
@@ -112,3 +113,22 @@ def player_season_summary(scored: DataFrame, players: DataFrame) -> DataFrame:
         F.sum("points").cast(POINTS_TYPE).alias("points"))
     return sums.join(players.select("pid", "fn", "ln", "pos"), "pid", "left").select(
         "pid", "season", "fn", "ln", "pos", "games", "active_games", "starts", *SUMMED_STATS, "points")
+
+
+def points_allowed(game_points: DataFrame, players: DataFrame) -> DataFrame:
+    """What each defense allows each position per game, and its rank among the defenses of the season.
+
+    ``game_points`` are scored games with their ``opp``; a blank one names no defense. A
+    defense's games are its weeks with any scored row, so they are the same for all positions.
+    """
+    weeks = game_points.filter(F.trim("opp") != "").groupBy(
+        "season", canonical_team("opp").alias("defense"), "week_num", "pid").agg(F.sum("points").alias("points"))
+    games = weeks.groupBy("season", "defense").agg(F.count_distinct("week_num").alias("games"))
+    points = weeks.join(players.filter(F.trim("pos") != "").select("pid", "pos"), "pid").groupBy(
+        "season", "defense", "pos").agg(F.sum("points").cast(POINTS_TYPE).alias("points"))
+    same = F.col("p.season").eqNullSafe(F.col("g.season")) & (F.col("p.defense") == F.col("g.defense"))
+    rated = points.alias("p").join(games.alias("g"), same).select("p.*", "games").withColumn(
+        "points_per_game", F.round(F.col("points") / F.nullif("games", F.lit(0)), 2).cast(POINTS_TYPE))
+    rank = F.rank().over(Window.partitionBy("season", "pos").orderBy(F.desc_nulls_last("points_per_game")))
+    return rated.select("season", "defense", "pos", "games", "points", "points_per_game",
+                        F.when(F.col("points_per_game").isNotNull(), rank).alias("allowed_rank"))

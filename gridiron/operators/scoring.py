@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.functions.cells import count_is_bad, count_value, int_or_null
+from gridiron.functions.cells import count_is_bad, count_value, int_or_null, row_fingerprint
 from gridiron.schemas import POINTS_TYPE
 
 PRESENT = "present"    # the gate is open when its cell exists (even blank)
@@ -132,11 +132,11 @@ def _text_bad(stat: str) -> Column:
 def distinct_rows(game_logs: DataFrame, used: set[str]) -> DataFrame:
     """The ``used`` columns of every distinct row.
 
-    Rows are told apart by a digest of all their columns, so that only the used
-    ones and the digest are shuffled.
+    Rows are told apart by a fingerprint of all their columns, so that only the used
+    ones and the fingerprint are shuffled.
     """
-    digest = F.sha2(F.to_json(F.struct(*game_logs.columns), {"ignoreNullFields": "false"}), 256)
-    return game_logs.select(*sorted(used), digest.alias("_row")).dropDuplicates().drop("_row")
+    row = row_fingerprint(*(F.col(name) for name in game_logs.columns))
+    return game_logs.select(*sorted(used), row.alias("_row")).dropDuplicates().drop("_row")
 
 
 def score_game_logs(game_logs: DataFrame, players: DataFrame | None,

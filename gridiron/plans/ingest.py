@@ -8,11 +8,13 @@ load, which changes nothing.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.functions.cells import int_or_null, lone_quote_to_zero, row_fingerprint
 from gridiron.functions.dates import season_of_text
 from gridiron.functions.teams import team_code_of_name
 from gridiron.operators import extract, identity, scoring
@@ -113,6 +115,40 @@ def conform_splits(raw_pages: DataFrame, players: DataFrame, site: str = SITE) -
     return Conformed(rows, scope, rejects.unionByName(ext.rejects))
 
 
+#: Columns of stored rows that aren't read from a page.
+NOT_ON_PAGES = {"pid", "fn", "ln", "season", "dynasty_points"}
+
+
+def preview_table(raw_pages: DataFrame, players: DataFrame, stored: DataFrame, which: str, layout: list[str],
+                  profiles: DataFrame | None = None, site: str = SITE) -> DataFrame:
+    """Per player-season with a fetched page: the games that loading it would add, change, remove and leave.
+
+    Rows are equal when all cells that pages have agree; a lone double quote is a 0.
+    """
+    extracted = extract.extract_stat_table(raw_pages, which, site)
+    if which == "adv_passing":
+        extracted = extract.quarterback_only(extracted, profiles)
+    owned, _ = page_owners(fetched_pages(raw_pages, STAT_PAGE_KINDS[which], site), players)
+    cells = [name for name in layout if name not in NOT_ON_PAGES]
+    row = row_fingerprint(*(lone_quote_to_zero(F.col(name)) for name in cells))
+    fetched = conform_cells(extracted.rows.drop("season").join(owned.select("url", "season", "pid", "fn", "ln"), "url"), layout)
+    game = ["pid", "season", "game_num"]
+    new = fetched.select("pid", F.col("season").cast("int").alias("season"), "game_num", row.alias("new"))
+    old = stored.withColumn("season", int_or_null("season")).join(
+        owned.select("pid", "season").distinct(), ["pid", "season"], "left_semi").groupBy(*game).agg(
+        F.min(row).alias("first"), F.max(row).alias("last"))
+    same = F.lit(True)
+    for name in game:
+        same &= F.col(f"n.{name}").eqNullSafe(F.col(f"o.{name}"))
+    unchanged = (F.col("new") == F.col("first")) & (F.col("new") == F.col("last"))
+    change = (F.when(F.col("first").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(unchanged, "unchanged").otherwise("changed"))
+    games = new.alias("n").join(old.alias("o"), same, "full").select(
+        F.coalesce("n.pid", "o.pid").alias("pid"), F.coalesce("n.season", "o.season").alias("season"), change.alias("change"))
+    return games.groupBy("pid", "season").agg(
+        *(F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "changed", "removed", "unchanged")))
+
+
 # ---------------------------------------------------------------- ingest
 
 #: Warehouse tables that the ingest keeps current: their columns, and the keys that a load replaces.
@@ -162,10 +198,12 @@ def _staged(spark, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_batch(spark, messages: DataFrame, raw_pages: DataFrame, root: str, current_season: int,
-                 site: str = SITE) -> None:
+def ingest_batch(spark, messages: DataFrame, fetched: Callable[[DataFrame], DataFrame], root: str,
+                 current_season: int, site: str = SITE) -> None:
     """Ingest one batch of queued messages into the warehouse under ``root``.
 
+    ``fetched`` gives every fetch of the pages named by a table of urls.
+
     Items are reduced to the latest per player; each item's profile gives its
     position, team and season links; links are scoped (all seasons for a full
     scrape, else the current one); only the scoped pages are parsed. Rejected
@@ -173,8 +211,7 @@ def ingest_batch(spark, messages: DataFrame, raw_pages: DataFrame, root: str, cu
     """
     load, stage = time.time_ns(), run_folder(spark, "ingest-stage")
     latest = _staged(spark, queue.dedupe_work_batch(queue.work_items(messages)), f"{stage}/items")
-    item_pages = raw_pages.join(latest.select("url"), "url", "left_semi")
-    parsed = _staged(spark, profile_pages.parsed_profiles(item_pages, site), f"{stage}/profiles")
+    parsed = _staged(spark, profile_pages.parsed_profiles(fetched(latest.select("url")), site), f"{stage}/profiles")
     prof, prof_rejects = profile_pages.profile_extract(parsed)
     players = _staged(spark, latest.join(
         prof.select("url", "pos", team_code_of_name("team_name").alias("team")), "url").select(*PLAYER_COLUMNS),
@@ -182,7 +219,7 @@ def ingest_batch(spark, messages: DataFrame, raw_pages: DataFrame, root: str, cu
     links = profile_pages.season_links(parsed, site)
     scoped = _staged(spark, identity.season_scope(latest, links, current_season,
                                                   carry=("pid", "fn", "ln")), f"{stage}/links")
-    pages = _staged(spark, raw_pages.join(scoped.select("url"), "url", "left_semi"), f"{stage}/pages")
+    pages = _staged(spark, fetched(scoped.select("url")), f"{stage}/pages")
     wanted = _staged(spark, scoped.join(pages.select("url"), "url", "left_semi").withColumn(
         "season", F.col("season").cast("string")), f"{stage}/fetched-links")
 
