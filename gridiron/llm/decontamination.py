@@ -92,12 +92,13 @@ def find_windows(words: np.ndarray, windows: Windows, window: int) -> tuple[np.n
 def covered_stretches(texts: list[bytes], windows: Windows, window: int) -> Iterator[tuple[int, list, list]]:
     """Per text: its number of words, its stretches (start, words) in windows, and the items."""
     number = windows.numbers.get
-    words = [words_of(text) for text in texts]
+    # Only one text's words are held at a time, their numbers for the whole shard.
+    words = [np.array([number(word, 0) for word in words_of(text)], np.uint32) for text in texts]
     sizes = np.array([len(x) for x in words])
     starts = np.cumsum(sizes + 1) - sizes - 1
     flat = np.zeros(int(sizes.sum()) + len(texts), np.uint32)
     for start, own in zip(starts, words, strict=True):
-        flat[start:start + len(own)] = [number(word, 0) for word in own]
+        flat[start:start + len(own)] = own
     found, which = find_windows(flat, windows, window)
     steps = np.zeros(len(flat) + 1, np.int64)
     np.add.at(steps, found, 1)

@@ -80,8 +80,8 @@ def in_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
         step = max(1, int(rows * max_bytes / max(batch.nbytes, 1)))
         for start in range(0, rows, step):
             yield batch.slice(start, step)
-    # Workers live on between tasks; what this one read needn't stay with them.
-    pa.default_memory_pool().release_unused()
+        # Workers live on between tasks; what they have read needn't stay with them.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:

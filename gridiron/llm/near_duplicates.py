@@ -44,7 +44,7 @@ BLOCK_BYTES, COMPARED_AT_ONCE, COUNTED_AT_ONCE = 8 << 20, 512, 8192
 #: Pairs of ids that may be sent to every task: 16 bytes each.
 SENT_PAIRS = 200_000
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Bits of a rank below its level.
 RANK_BITS = 25
