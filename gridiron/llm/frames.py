@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridiron.session import run_folder
 
+ARROW_ROWS, ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 #: Bits of a row's number that give its place in the file.
 ROW_BITS = 36
 #: Ids of dropped rows that are sent to every task: 16 MB.
@@ -21,10 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     Cuts the lineage: later stages, and tasks rerun after a lost executor, start
-    from the files instead of recomputing ``df``.
+    from the files instead of recomputing ``df``. Meanwhile Python workers get
+    ``ROWS_AT_ONCE`` rows at a time, as texts can be long.
     """
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    folder, conf = run_folder(df.sparkSession, name), df.sparkSession.conf
+    usual = conf.get(ARROW_ROWS)
+    conf.set(ARROW_ROWS, str(min(int(usual), ROWS_AT_ONCE) if int(usual) > 0 else ROWS_AT_ONCE))
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(ARROW_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
