@@ -39,7 +39,7 @@ SLOTS = BANDS * BAND_SLOTS
 #: Estimates this far below the wanted similarity (five deviations) need no full comparison.
 ESTIMATE_SLACK = 20
 #: Shingle sets in one block, and how many sets and different shingles are compared at once.
-BLOCK_BYTES, COMPARED_AT_ONCE, COUNTED_AT_ONCE = 8 << 20, 512, 8192
+BLOCK_BYTES, COMPARED_AT_ONCE, COUNTED_AT_ONCE = 4 << 20, 512, 8192
 
 #: Pairs of ids that may be sent to every task: 16 bytes each.
 SENT_PAIRS = 200_000
