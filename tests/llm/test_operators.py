@@ -80,12 +80,51 @@ def test_components_of_chains_and_stars(spark):
 def test_benchmark_windows(spark):
     docs = spark.createDataFrame([(1, "x A b, c d y a b"), (2, "a b c"), (3, None), (4, "Short!")], "doc_id long, text string")
     items = spark.createDataFrame([(10, "a b c d"), (11, "short"), (12, "b c d"), (13, None)], "item_id long, text string")
-    for block_words in (1, 1000):
+    for block_bytes in (1, 1000):
         found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in
-                 decontamination.shared_passages(docs, items, 3, block_words).collect()}
+                 decontamination.shared_passages(docs, items, 3, block_bytes).collect()}
         assert found == {1: (8, 4, ["10", "12"]), 2: (3, 3, ["10"]), 3: (0, 0, []), 4: (1, 1, ["11"])}
 
 
+def test_longest_matches_equal_all_pairs_of_places(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SEARCHED_AT_ONCE", 7)
+    monkeypatch.setattr(decontamination, "JOINED_AT_ONCE", 20)
+    rng = np.random.default_rng(5)
+    some = lambda sizes: [[str(word) for word in rng.integers(0, 3, size)] for size in sizes]
+    texts, items = [*some(rng.integers(0, 40, 30)), ["0"] * 50], [*some([1, 2, 3, 9, 30]), ["0"] * 20]
+    window, want = 4, []
+    for text in texts:
+        want.append(sorted(
+            (at, many, str(name), to) for name, item in enumerate(items)
+            for at in range(len(text)) for to in range(len(item))
+            if not (at and to and text[at - 1] == item[to - 1])
+            and (many := next((k for k, (x, y) in enumerate(zip(text[at:], item[to:])) if x != y),
+                              min(len(text) - at, len(item) - to))) >= min(window, len(item))))
+    block = decontamination.Items.of([(str(name), " ".join(item).encode()) for name, item in enumerate(items)])
+    n_words, matches = decontamination.matches_of([" ".join(text).encode() for text in texts], block, window)
+    assert n_words.to_pylist() == [len(text) for text in texts]
+    assert [sorted(tuple(match.values()) for match in own) for own in matches.to_pylist()] == want
+
+
+def test_benchmark_overlap_equals_plain_search(spark, folder, docs):
+    words = lambda text: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(text))
+    holders = defaultdict(set)
+    for item, text in spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text").collect():
+        own = words(text)
+        for at in range(max(1, len(own) - 9) if own and item is not None else 0):
+            holders[tuple(own[at:at + 10])].add(str(item))
+    want = []
+    for doc_id, text in docs:
+        own, hit, items = words(text), set(), set()
+        for size in {len(window) for window in holders}:
+            for at in range(len(own) - size + 1):
+                if found := holders.get(tuple(own[at:at + size])):
+                    hit.update(range(at, at + size))
+                    items |= found
+        want.append((doc_id, len(own), len(hit), len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), bool(hit)))
+    assert sorted(map(tuple, queries.benchmark_overlap(spark, folder).drop("spans").collect())) == sorted(want)
+
+
 def test_packing_is_gapless_whole_and_tight(spark, folder, docs):
     rows = queries.packed_sequences(spark, folder).collect()
     plain = Tokenizer.from_file(default_tokenizer())
