@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -88,7 +89,14 @@ def in_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
         for start in range(0, rows, step):
             yield batch.slice(start, step)
         # Workers live on between tasks; what they have read needn't stay with them.
-        pa.default_memory_pool().release_unused()
+        return_unused_memory()
+
+
+def return_unused_memory() -> None:
+    """Give memory that this process has freed back to the system, as far as its allocators can."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:

@@ -33,6 +33,10 @@ SHARD_LINES = 100_000
 SLOTS = 4
 BUCKETS = 1 << 15
 KICKS = 200
+#: Different lines that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 200_000
+#: Lines held by more than this share of all references are sent to every task: fewer than 100,000 can be.
+COMMON_SHARE = 100_000
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -116,13 +120,22 @@ def line_references(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "doc_id long, key binary")
 
 
-def counted_by_task(references: DataFrame) -> DataFrame:
-    """Each task's keys with the number of references, so that a common line isn't sent often."""
+def counted_by_task(references: DataFrame, at_once: int = COUNTED_AT_ONCE) -> DataFrame:
+    """Keys with numbers of references, counted within tasks so that a common line isn't sent often.
+
+    A key can come several times, as a task passes its counts on when it has ``at_once`` keys.
+    """
+    def counts(met: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(met, pa.binary()), pa.array(met.values(), pa.int64())], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = Counter()
         for batch in batches:
             met.update(batch["key"].to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(met, pa.binary()), pa.array(met.values(), pa.int64())], ["key", "n"])
+            if len(met) >= at_once:
+                yield counts(met)
+                met.clear()
+        yield counts(met)
 
     return references.select("key").mapInArrow(count, "key binary, n long")
 
@@ -188,8 +201,22 @@ def removed(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 def repeated_keys(index: LineIndex) -> DataFrame:
     """Exact counts of the lines held by two documents or more, and the first of these."""
-    return index.references.join(index.suspects, "key", "left_semi").groupBy("key").agg(
-        F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")).where("n_docs > 1")
+    return index.references.groupBy("key").agg(
+        F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")).where("n_docs > 1").join(
+        index.suspects, "key", "left_semi")
+
+
+def repeated_references(index: LineIndex) -> DataFrame:
+    """The references (doc_id, key) that repeat a line of an earlier document.
+
+    Those of the most common lines are found where they are read, so that they never meet in one task.
+    """
+    repeated = stored(repeated_keys(index), "repeated-lines")
+    common = F.col("n_docs") > max(1, index.references.count() // COMMON_SHARE)
+    hot = repeated.where(common).select("key", F.col("first_id").alias("common_first"))
+    marked = index.references.join(F.broadcast(hot), "key", "left")
+    rare = marked.where("common_first is null").join(repeated.where(~common), "key").where("doc_id > first_id")
+    return marked.where("doc_id > common_first").select("doc_id", "key").unionAll(rare.select("doc_id", "key"))
 
 
 def without_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
@@ -198,7 +225,7 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     All of a line's copies stay in the document with the smallest id. Null text
     counts as empty, which is one empty line. A null doc_id loses no line.
     """
-    drops = index.references.join(repeated_keys(index), "key").where("doc_id > first_id").groupBy(
+    drops = repeated_references(index).groupBy(
         F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("drops"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Chunks a worker remembers before it starts afresh; about 100 MB.
-REMEMBERED_CHUNKS = 600_000
+#: Chunks a worker remembers before it starts afresh; about 35 MB.
+REMEMBERED_CHUNKS = 200_000
 
 #: A word of Latin letters, then ASCII marks: the common chunk. Its
 #: letters are one word to the vocabulary and its marks another.

@@ -125,6 +125,31 @@ def test_benchmark_overlap_equals_plain_search(spark, folder, docs):
     assert sorted(map(tuple, queries.benchmark_overlap(spark, folder).drop("spans").collect())) == sorted(want)
 
 
+def test_line_counts_are_passed_on_in_parts(spark):
+    references = spark.createDataFrame([(k, bytes([k % 5])) for k in range(40)], "doc_id long, key binary").repartition(2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    parts = repeated_lines.counted_by_task(references, 2).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    total = Counter()
+    for part in parts:
+        total[part.key[0]] += part.n
+    assert len(parts) > 10 and total == {k: 8 for k in range(5)}
+
+
+def test_repeated_line_drops_equal_plain_search(spark, folder, docs):
+    key = lambda line: lower(line.strip("\x20\t\n\x0b\x0c\r"))
+    first = {}
+    for doc_id, text in docs:
+        for line in (text or "").split("\n"):
+            first.setdefault(key(line), doc_id)
+    want = []
+    for doc_id, text in docs:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if len(key(line)) < 10 or first[key(line)] == doc_id]
+        want.append((doc_id, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    assert sorted(map(tuple, queries.repeated_line_drops(spark, folder).collect())) == want
+
+
 def test_packing_is_gapless_whole_and_tight(spark, folder, docs):
     rows = queries.packed_sequences(spark, folder).collect()
     plain = Tokenizer.from_file(default_tokenizer())
