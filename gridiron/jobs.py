@@ -625,15 +625,15 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
     Stat pages of all kinds are also rejected where no single stored player owns them.
     """
-    raw = _t(spark, folder, "raw_pages")
+    pages = profiles.cut_pages(_t(spark, folder, "raw_pages"))
     players = _t(spark, folder, "players")
-    found, prof_rejects = profiles.profile_extract(profiles.parsed_profiles(raw))
-    roster = rosters.roster_extract(raw)
+    found, prof_rejects = profiles.profile_extract(profiles.parsed_profiles(pages))
+    roster = rosters.roster_extract(pages)
     _, id_rejects = identity.resolve_player_ids(roster.rows, players)
-    parts = [extract.extract_stat_table(raw, which).rejects for which in ("gamelog", "adv_rush_rec", "fantasy")]
-    parts += [extract.quarterback_only(extract.extract_stat_table(raw, "adv_passing"), found).rejects,
-              extract.extract_splits(raw).rejects, prof_rejects, roster.rejects, id_rejects]
-    parts += [ingest.page_owners(ingest.fetched_pages(raw, kind), players)[1]
+    parts = [extract.extract_stat_table(pages, which).rejects for which in ("gamelog", "adv_rush_rec", "fantasy")]
+    parts += [extract.quarterback_only(extract.extract_stat_table(pages, "adv_passing"), found).rejects,
+              extract.extract_splits(pages).rejects, prof_rejects, roster.rejects, id_rejects]
+    parts += [ingest.page_owners(ingest.fetched_pages(pages, kind), players)[1]
               for kind in ("gamelog", "advanced", "fantasy", "splits")]
     parts.append(queue.message_rejects(_t(spark, folder, "work_queue")))
     out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -25,7 +25,7 @@ from gridiron.schemas import (ADV_PASSING_COLUMNS, ADV_RUSH_REC_COLUMNS, FANTASY
 from gridiron.session import run_folder
 from gridiron.sources import profiles as profile_pages
 from gridiron.sources import queue
-from gridiron.sources.pages import SITE, kind_filter, player_url_of
+from gridiron.sources.pages import SITE, CutPages, kind_filter, player_url_of
 
 
 @dataclass
@@ -61,9 +61,11 @@ def page_owners(pages: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFr
     return ok, rejects
 
 
-def fetched_pages(raw_pages: DataFrame, kind: str, site: str = SITE) -> DataFrame:
+def fetched_pages(raw_pages: DataFrame | CutPages, kind: str, site: str = SITE) -> DataFrame:
     """Distinct fetched pages of ``kind`` with their player url and season."""
-    return (raw_pages.filter(kind_filter(F.col("url"), kind, site)).select("url").distinct()
+    pages = (raw_pages.of_kind(kind) if isinstance(raw_pages, CutPages)
+             else raw_pages.filter(kind_filter(F.col("url"), kind, site)))
+    return (pages.select("url").distinct()
             .select("url", player_url_of(F.col("url")).alias("player_url"),
                     season_of_text("url").alias("season")))
 

@@ -15,6 +15,8 @@ exchange of compact rows serves all of them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,58 @@ def _row_columns(row: Column, with_markup: bool) -> list[Column]:
     return columns
 
 
-def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, int]],
+#: The tables of each kind of page that rows are read from.
+PAGE_TABLES = {
+    "gamelog": ["stats"],
+    "advanced": ["advanced_rushing_and_receiving", "advanced_passing"],
+    "fantasy": ["player_fantasy"],
+    "splits": ["stats", "advanced_splits"],
+    "roster": ["fantasy"],
+}
+
+
+@dataclass
+class CutPages:
+    """Pages whose html was read once, for jobs that need several kinds of page.
+
+    ``latest`` has a row per url: ``url, kind, rows, profile``. Readers of pages take
+    this in place of the fetched pages and give the same rows.
+    """
+
+    latest: DataFrame
+
+    def of_kind(self, kind: str) -> DataFrame:
+        return self.latest.filter(F.col("kind") == kind)
+
+    def table_rows(self, kind: str, tables: list[tuple[str, int]], with_markup: bool) -> DataFrame:
+        position = F.create_map(*(F.lit(x) for table in tables for x in table))[F.col("_r.table_id")]
+        found = self.of_kind(kind).select("url", F.explode("rows").alias("_r")).withColumn("_position", position)
+        return found.filter(F.col("_position").isNotNull()).select(
+            "url", F.col("_position").alias("table_pos"), "_r.row_pos", "_r.is_header", "_r.cells",
+            *(["_r.raw_cells"] if with_markup else []))
+
+
+def page_kind(url: Column, site: str = SITE) -> Column:
+    return F.coalesce(*(F.when(kind_filter(url, kind, site), F.lit(kind)) for kind in KIND_PATTERNS))
+
+
+def rows_of_kind(kind: Column) -> Column:
+    """The rows of all ``PAGE_TABLES`` of a page; only rosters' rows carry their markup."""
+    def cut(table_id: str, with_markup: bool) -> Column:
+        def columns(row: Column) -> list[Column]:
+            own = _row_columns(row, with_markup)
+            return own if with_markup else [*own, F.lit(None).cast("array<string>").alias("raw_cells")]
+        return F.transform(row_array(table_id), lambda r: F.struct(
+            F.lit(table_id).alias("table_id"), r["row_pos"].alias("row_pos"), *columns(r["row"])))
+
+    found = None
+    for name, tables in PAGE_TABLES.items():
+        rows = F.concat(*(cut(table, name == "roster") for table in tables))
+        found = F.when(kind == name, rows) if found is None else found.when(kind == name, rows)
+    return found
+
+
+def latest_table_rows(raw_pages: DataFrame | CutPages, kind: str, tables: list[tuple[str, int]],
                       site: str = SITE, with_markup: bool = False) -> DataFrame:
     """Body rows of the given tables on the latest fetch of every page of ``kind``.
 
@@ -110,6 +163,8 @@ def latest_table_rows(raw_pages: DataFrame, kind: str, tables: list[tuple[str, i
     ``is_header`` (header rows are included) and ``cells``; ``with_markup`` adds
     each cell's markup as ``raw_cells``, for tables read by cell position.
     """
+    if isinstance(raw_pages, CutPages):
+        return raw_pages.table_rows(kind, tables, with_markup)
     raw_pages.sparkSession.conf.set(*MAP_KEY_POLICY)
     arrays = [row_array(t, p) for t, p in tables]
     all_rows = arrays[0] if len(arrays) == 1 else F.concat(*arrays)

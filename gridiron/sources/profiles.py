@@ -21,7 +21,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gridiron.functions.teams import team_code_of_name
-from gridiron.sources.pages import SITE, kind_filter
+from gridiron.session import run_folder
+from gridiron.sources.pages import MAP_KEY_POLICY, SITE, CutPages, kind_filter, page_kind, rows_of_kind
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
@@ -184,7 +185,7 @@ def _parse_profiles(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(parsed, columns=["full_name", "pos", "team_name", "links"])
 
 
-def parsed_profiles(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
+def parsed_profiles(raw_pages: DataFrame | CutPages, site: str = SITE) -> DataFrame:
     """Latest fetch of every profile page, parsed: ``url, full_name, pos, team_name, links``.
 
     Every fetch is parsed where it is read; only the small parsed fields are
@@ -192,6 +193,8 @@ def parsed_profiles(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
     aggregated map-side, so a url fetched very often sends one candidate per
     task, never its pages.
     """
+    if isinstance(raw_pages, CutPages):
+        return raw_pages.of_kind("profile").select("url", "profile.*")
     fetches = raw_pages.filter(kind_filter(F.col("url"), "profile", site)).select(
         "url", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
         _parse_profiles("html").alias("p"))
@@ -199,6 +202,26 @@ def parsed_profiles(raw_pages: DataFrame, site: str = SITE) -> DataFrame:
     return latest.select("url", "p.*")
 
 
+def cut_pages(raw_pages: DataFrame, site: str = SITE) -> CutPages:
+    """The latest fetch of every page, cut into its tables' rows or parsed as a profile, in one pass.
+
+    The result is written to the shared folder, so that however many kinds of page a job
+    reads, the html is read once.
+    """
+    spark = raw_pages.sparkSession
+    spark.conf.set(*MAP_KEY_POLICY)
+    kind = F.col("kind")
+    fetches = raw_pages.withColumn("kind", page_kind(F.col("url"), site)).filter(kind.isNotNull()).select(
+        "url", "kind", F.struct("fetched_at", F.xxhash64("html").alias("h")).alias("_version"),
+        F.struct(rows_of_kind(kind).alias("rows"), _parse_profiles(F.when(kind == "profile", F.col("html"))).alias("profile"))
+        .alias("_found"))
+    folder = run_folder(spark, "cut-pages")
+    latest = fetches.groupBy("url", "kind").agg(F.max_by("_found", "_version").alias("_found")).select(
+        "url", "kind", "_found.*")
+    latest.write.partitionBy("kind").parquet(folder)
+    return CutPages(spark.read.schema(latest.schema).parquet(folder))
+
+
 def profile_extract(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Profiles with a position, and the rejected ones with a reason."""
     ok = parsed.filter(F.col("pos").isNotNull()).select("url", "full_name", "pos", "team_name")
