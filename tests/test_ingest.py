@@ -73,6 +73,14 @@ def test_second_run_carries_on(spark, data_root, tmp_path):
     assert rejects.count() == messages.count() - jobs.work_items_decode(spark, folder).count()
 
 
+def test_ingest_in_a_fresh_session(spark, data_root):
+    """Pages repeat cell names; the ingest reads them whatever the session says about repeated map keys."""
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.mapKeyDedupPolicy", "EXCEPTION")
+    found = {r.table_name: r.row_count for r in jobs.incremental_ingest(fresh, os.path.join(data_root, "sf0.001")).collect()}
+    assert set(found) == set(ingest.TABLES) and all(found.values())
+
+
 def test_streaming_equals_batch(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     batch = sorted(tuple(r) for r in jobs.ingest_player_pages(spark, folder).collect())
