@@ -4,10 +4,13 @@ where profile pages are parsed, and scans that read only needed columns."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from gridiron import jobs
+from gridiron.operators.conform import conform_cells
+from gridiron.schemas import GAMELOG_COLUMNS
 
 READ_ONLY_JOBS = [
     "passing_points", "rushing_points", "receiving_points", "misc_points", "dynasty_game_points",
@@ -63,3 +66,18 @@ def test_scans_are_pruned(spark, small, name, table, columns):
         assert read_schema == columns
     else:
         assert "pass_cmp" in read_schema and "lineup_id" not in read_schema
+
+
+def test_conformed_rows_run_as_compiled_code(spark):
+    """The JVM only interprets methods of 8000 bytes or more, which makes wide rows many times slower."""
+    row = ("p1", "Al", "Bo", "2024", {"rec": '"', "opp": "DAL"})  # made up for the test
+    rows = spark.createDataFrame([row], "pid string, fn string, ln string, season string, cells map<string, string>")
+    conformed = conform_cells(rows, GAMELOG_COLUMNS)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        conformed.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000
+    assert {k: v for k, v in conformed.first().asDict().items() if v is not None} == {
+        "pid": "p1", "fn": "Al", "ln": "Bo", "season": "2024", "rec": '"', "opp": "DAL"}
+    assert conform_cells(rows, GAMELOG_COLUMNS, clean=True).first().rec == "0"
